@@ -260,8 +260,8 @@ FROM z
 
 ANOMALY_TYPES_SQL = """
 SELECT trade_id, symbol,
-  array_to_string(list_filter([CASE WHEN price_flag THEN 'price' END, CASE WHEN volume_flag THEN 'volume' END],
-                              x -> x IS NOT NULL), ',') AS types,
+  list_filter([CASE WHEN price_flag THEN 'price' END, CASE WHEN volume_flag THEN 'volume' END],
+              lambda x: x IS NOT NULL) AS types,
   price_z, volume_z
 FROM (""" + ZSCORES_SQL + """) WHERE price_flag OR volume_flag
 """
@@ -270,3 +270,17 @@ UNMODELLED_SYMBOLS_SQL = """
 SELECT DISTINCT symbol FROM (""" + SCORING_SLICE_SQL + """)
 WHERE symbol NOT IN (SELECT symbol FROM (""" + TRAINING_SLICE_SQL + """))
 """
+
+
+def _scaled_sql() -> str:
+    from tickwise.operators.features import FEATURES_SQL, filled_features_sql
+
+    filled = filled_features_sql(FEATURES_SQL.format(source="(" + TRAINING_SLICE_SQL + ")"))
+    stats = ", ".join(f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}"
+                      for c in FEATURES)
+    cols = ", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in FEATURES)
+    return (f"WITH f AS ({filled}), s AS (SELECT symbol, {stats} FROM f GROUP BY symbol) "
+            f"SELECT trade_id, symbol, {cols} FROM f JOIN s USING (symbol)")
+
+
+SCALED_FEATURES_SQL = _scaled_sql()

@@ -100,7 +100,7 @@ def symbol_partials(trades: DataFrame) -> DataFrame:
 def summary_from_partials(partials: DataFrame) -> DataFrame:
     return (partials.select(
                 "symbol", F.col("trade_count").cast("long").alias("trade_count"),
-                (F.col("price_sum") / F.col("trade_count").cast("decimal(20,0)")).cast("double").alias("avg_price"),
+                (F.col("price_sum").cast("double") / F.col("trade_count")).alias("avg_price"),
                 F.col("min_price").cast("decimal(10,2)").alias("min_price"),
                 F.col("max_price").cast("decimal(10,2)").alias("max_price"),
                 F.col("total_volume").cast("long").alias("total_volume"),
@@ -121,7 +121,7 @@ def overall_from_partials(partials: DataFrame) -> DataFrame:
         F.coalesce(F.sum("trade_count"), F.lit(0)).cast("long").alias("total_trades"),
         F.sum("total_volume").cast("long").alias("total_volume"),
         F.sum("total_value").cast("decimal(25,2)").alias("total_value"),
-        (F.sum("price_sum") / F.sum("trade_count").cast("decimal(20,0)")).cast("double").alias("avg_price"),
+        (F.sum("price_sum").cast("double") / F.sum("trade_count")).alias("avg_price"),
         F.count(F.lit(1)).alias("active_symbols"),
         F.sum("anomaly_count").cast("long").alias("anomaly_count"),
         F.max("last_trade").cast("timestamp_ntz").alias("last_update"))

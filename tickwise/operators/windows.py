@@ -112,8 +112,33 @@ WITH t AS (
   FROM t GROUP BY window_start, symbol
 )
 SELECT window_start, window_start + INTERVAL '{size} seconds' AS window_end, symbol,
-       CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 AS avg_price,
-       CAST(min_price AS DOUBLE) AS min_price, CAST(max_price AS DOUBLE) AS max_price,
-       total_volume, CAST(n AS INTEGER) AS trade_count, CAST(total_value AS DOUBLE) AS total_value
+       CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(38,0)) / 100 AS DECIMAL(10,2)) AS avg_price,
+       min_price, max_price, total_volume, CAST(n AS INTEGER) AS trade_count,
+       CAST(total_value AS DECIMAL(20,2)) AS total_value
 FROM g
 """
+
+SLIDING_METRICS_SQL = """
+WITH x AS (
+  SELECT time_bucket(INTERVAL '60 seconds', "timestamp", TIMESTAMP '1970-01-01') - INTERVAL (k * 60) SECOND
+           AS window_start, symbol, price, volume, total_value
+  FROM trades, range(0, 5) AS r(k)
+), g AS (
+  SELECT window_start, symbol, CAST(sum(price * 100) AS HUGEINT) AS s, count(*) AS n,
+         min(price) AS min_price, max(price) AS max_price,
+         CAST(sum(volume) AS BIGINT) AS total_volume, sum(total_value) AS total_value
+  FROM x GROUP BY window_start, symbol
+)
+SELECT window_start, window_start + INTERVAL '300 seconds' AS window_end, symbol,
+       CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(38,0)) / 100 AS DECIMAL(10,2)) AS avg_price,
+       min_price, max_price, total_volume, CAST(n AS INTEGER) AS trade_count,
+       CAST(total_value AS DECIMAL(20,2)) AS total_value
+FROM g
+"""
+
+WINDOW_TOTALS_SQL = """
+SELECT time_bucket(INTERVAL '60 seconds', "timestamp", TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL '60 seconds', "timestamp", TIMESTAMP '1970-01-01') + INTERVAL '60 seconds' AS window_end,
+       count(*) AS trade_count, count(DISTINCT symbol) AS symbol_count
+FROM trades GROUP BY 1, 2
+"""
