@@ -20,14 +20,15 @@ def merge_metrics(stored: DataFrame, new: DataFrame, created_at: Column | None =
     """Stored metrics with ``new`` rows upserted on (window_start, window_end, symbol)."""
     created_at = F.localtimestamp() if created_at is None else created_at
     s = stored.select(*METRIC_KEYS, *[F.col(m).alias(f"_s_{m}") for m in METRIC_MEASURES],
-                      F.col("created_at").alias("_s_created_at"))
+                      F.col("created_at").alias("_s_created_at"), F.lit(True).alias("_s_present"))
     n = new.select(*METRIC_KEYS, *[F.col(m).alias(f"_n_{m}") for m in METRIC_MEASURES],
                    F.lit(True).alias("_n_present"))
     joined = s.join(n, METRIC_KEYS, "full_outer")
     fresh = F.col("_n_present").isNotNull()
     measures = [F.when(fresh, F.col(f"_n_{m}")).otherwise(F.col(f"_s_{m}")).alias(m) for m in METRIC_MEASURES]
-    return joined.select(*METRIC_KEYS, *measures,
-                         F.coalesce(F.col("_s_created_at"), created_at.cast("timestamp_ntz")).alias("created_at"))
+    # Existing keys keep their stored created_at, even when it is null.
+    kept = F.when(F.col("_s_present").isNotNull(), F.col("_s_created_at")).otherwise(created_at.cast("timestamp_ntz"))
+    return joined.select(*METRIC_KEYS, *measures, kept.alias("created_at"))
 
 
 def compare_metrics(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
