@@ -35,58 +35,128 @@ def average_path(n) -> np.ndarray:
     return out
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str, list]:
-    """One isolation tree over the rows of ``x``; nodes in creation order, root first."""
-    feature, split, left, right, size = [], [], [], [], []
-    stack = [(np.arange(len(x)), 0, -1, False)]
-    while stack:
-        idx, depth, parent, is_right = stack.pop()
-        node = len(feature)
-        feature.append(-1)
-        split.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(int(len(idx)))
-        if parent >= 0:
-            (right if is_right else left)[parent] = node
-        if depth >= max_depth or len(idx) <= 1:
-            continue
-        sub = x[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        candidates = np.flatnonzero(hi > lo)
-        if candidates.size == 0:
-            continue
-        f = int(rng.choice(candidates))
-        s = float(rng.uniform(lo[f], hi[f]))
-        if not lo[f] < s < hi[f]:
-            s = float((lo[f] + hi[f]) / 2.0)
-        go_left = sub[:, f] < s
-        feature[node] = f
-        split[node] = s
-        stack.append((idx[~go_left], depth + 1, node, True))
-        stack.append((idx[go_left], depth + 1, node, False))
-    return {"feature": feature, "split": split, "left": left, "right": right, "size": size}
+def grow_forest(x: np.ndarray, n_trees: int, rng: np.random.Generator,
+                max_samples: int = 256) -> tuple[list[dict], int]:
+    """Grow ``n_trees`` isolation trees at once, one depth level at a time.
+
+    Each tree draws min(max_samples, n) rows without replacement and is grown
+    to depth ceil(log2(that size)); a node splits a random non-constant
+    feature at a uniform point of its range. All trees of a level are handled
+    by the same NumPy operations, so the cost grows with the number of levels,
+    not the number of nodes. Returns per-tree node arrays (root first) and
+    the sample size.
+    """
+    n, d = x.shape
+    psi = min(max_samples, n)
+    max_depth = int(math.ceil(math.log2(max(psi, 2))))
+    picks = np.concatenate([rng.choice(n, size=psi, replace=False) for _ in range(n_trees)])
+    xs = x[picks]
+    node = np.repeat(np.arange(n_trees), psi)  # node of every drawn row; roots are 0..n_trees-1
+    tree_of = list(range(n_trees))
+    feature = [-1] * n_trees
+    split = [0.0] * n_trees
+    left = [-1] * n_trees
+    right = [-1] * n_trees
+    size = [psi] * n_trees
+    frontier = np.arange(n_trees)
+    for _ in range(max_depth):
+        sizes = np.asarray(size)[frontier]
+        frontier = frontier[sizes > 1]
+        if frontier.size == 0:
+            break
+        candidate = np.zeros(len(size), dtype=bool)
+        candidate[frontier] = True
+        rows = np.flatnonzero(candidate[node])
+        order = rows[np.argsort(node[rows], kind="stable")]
+        sorted_nodes = node[order]
+        uniq, starts = np.unique(sorted_nodes, return_index=True)
+        lo = np.minimum.reduceat(xs[order], starts, axis=0)
+        hi = np.maximum.reduceat(xs[order], starts, axis=0)
+        spread = hi > lo
+        counts = spread.sum(axis=1)
+        ok = counts > 0
+        uniq, lo, hi, spread, counts = uniq[ok], lo[ok], hi[ok], spread[ok], counts[ok]
+        if uniq.size == 0:
+            break
+        k = np.floor(rng.random(uniq.size) * counts).astype(np.int64)
+        f = np.argmax(np.cumsum(spread, axis=1) > k[:, None], axis=1)
+        a, b = lo[np.arange(uniq.size), f], hi[np.arange(uniq.size), f]
+        cut = a + rng.random(uniq.size) * (b - a)
+        bad = ~((cut > a) & (cut < b))
+        cut[bad] = (a[bad] + b[bad]) / 2.0
+        first = len(size)
+        lefts = first + 2 * np.arange(uniq.size)
+        rights = lefts + 1
+        slot = np.full(len(size), -1, dtype=np.int64)
+        slot[uniq] = np.arange(uniq.size)
+        moving = rows[slot[node[rows]] >= 0]
+        j = slot[node[moving]]
+        go_left = xs[moving, f[j]] < cut[j]
+        node[moving] = np.where(go_left, lefts[j], rights[j])
+        child_sizes = np.bincount(node[moving] - first, minlength=2 * uniq.size)
+        for i, parent in enumerate(uniq.tolist()):
+            feature[parent] = int(f[i])
+            split[parent] = float(cut[i])
+            left[parent] = int(lefts[i])
+            right[parent] = int(rights[i])
+        tree_parent = [tree_of[p] for p in uniq.tolist()]
+        for i in range(uniq.size):
+            for _side in range(2):
+                tree_of.append(tree_parent[i])
+                feature.append(-1)
+                split.append(0.0)
+                left.append(-1)
+                right.append(-1)
+        size.extend(child_sizes.tolist())
+        frontier = np.arange(first, len(size))
+    return _split_trees(n_trees, np.asarray(tree_of), feature, split, left, right, size), psi
+
+
+def _split_trees(n_trees, tree_of, feature, split, left, right, size) -> list[dict]:
+    """Per-tree node arrays with tree-local child indices, root first."""
+    feature, split = np.asarray(feature), np.asarray(split)
+    left, right, size = np.asarray(left), np.asarray(right), np.asarray(size)
+    local = np.zeros(len(tree_of), dtype=np.int64)
+    trees = []
+    members = [np.flatnonzero(tree_of == t) for t in range(n_trees)]
+    for nodes in members:
+        local[nodes] = np.arange(nodes.size)
+    for nodes in members:
+        lf, rt = left[nodes], right[nodes]
+        trees.append({
+            "feature": feature[nodes].astype(int).tolist(),
+            "split": split[nodes].astype(float).tolist(),
+            "left": np.where(lf >= 0, local[np.maximum(lf, 0)], -1).astype(int).tolist(),
+            "right": np.where(rt >= 0, local[np.maximum(rt, 0)], -1).astype(int).tolist(),
+            "size": size[nodes].astype(int).tolist(),
+        })
+    return trees
 
 
 def path_lengths(tree: dict, x: np.ndarray) -> np.ndarray:
-    """Depth of the leaf each row reaches plus c(leaf size), for all rows at once."""
-    feature = np.asarray(tree["feature"], dtype=np.int64)
-    split = np.asarray(tree["split"], dtype=float)
-    left = np.asarray(tree["left"], dtype=np.int64)
-    right = np.asarray(tree["right"], dtype=np.int64)
-    size = np.asarray(tree["size"], dtype=float)
-    node = np.zeros(len(x), dtype=np.int64)
-    depth = np.zeros(len(x), dtype=float)
-    rows = np.arange(len(x))
-    active = feature[node] >= 0
-    while active.any():
-        r = rows[active]
-        n = node[r]
-        f = feature[n]
-        go_left = x[r, f] < split[n]
-        node[r] = np.where(go_left, left[n], right[n])
-        depth[r] += 1.0
-        active = feature[node] >= 0
+    """Depth of the leaf each row reaches plus c(leaf size), for one tree."""
+    return forest_path_lengths([tree], x)[:, 0]
+
+
+def forest_path_lengths(trees: list[dict], x: np.ndarray) -> np.ndarray:
+    """Path length of every row in every tree, shape (rows, trees), all trees walked together."""
+    offsets = np.cumsum([0] + [len(t["feature"]) for t in trees[:-1]])
+    feature = np.concatenate([np.asarray(t["feature"], dtype=np.int64) for t in trees])
+    split = np.concatenate([np.asarray(t["split"], dtype=float) for t in trees])
+    left = np.concatenate([np.asarray(t["left"], dtype=np.int64) + o for t, o in zip(trees, offsets)])
+    right = np.concatenate([np.asarray(t["right"], dtype=np.int64) + o for t, o in zip(trees, offsets)])
+    size = np.concatenate([np.asarray(t["size"], dtype=float) for t in trees])
+    node = np.tile(offsets, (len(x), 1))
+    depth = np.zeros(node.shape)
+    while True:
+        f = feature[node]
+        active = f >= 0
+        if not active.any():
+            break
+        value = np.take_along_axis(x, np.where(active, f, 0), axis=1)
+        nxt = np.where(value < split[node], left[node], right[node])
+        node = np.where(active, nxt, node)
+        depth += active
     return depth + average_path(size[node])
 
 
@@ -94,20 +164,14 @@ def score(trees: list[dict], sample_size: int, x: np.ndarray) -> np.ndarray:
     """Anomaly score in [-1, 0): -2 ** (-mean path / c(sample_size)); lower is more anomalous."""
     if len(x) == 0:
         return np.zeros(0)
-    mean_path = np.mean([path_lengths(t, x) for t in trees], axis=0)
+    mean_path = forest_path_lengths(trees, x).mean(axis=1)
     norm = average_path([sample_size])[0] or 1.0
     return -np.power(2.0, -mean_path / norm)
 
 
 def fit(x: np.ndarray, n_trees: int, rng: np.random.Generator, max_samples: int = 256):
     """Grow ``n_trees`` trees, each on min(max_samples, n) rows drawn without replacement."""
-    psi = min(max_samples, len(x))
-    depth = int(math.ceil(math.log2(max(psi, 2))))
-    trees = []
-    for _ in range(n_trees):
-        pick = rng.choice(len(x), size=psi, replace=False)
-        trees.append(grow_tree(x[pick], rng, depth))
-    return trees, psi
+    return grow_forest(x, n_trees, rng, max_samples)
 
 
 def symbol_seed(seed: int, symbol: str) -> np.random.Generator:

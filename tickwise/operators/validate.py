@@ -23,10 +23,19 @@ MAX_TRADE_TYPE = 10
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per message: position, ``parsed`` flag and the eight typed trade fields.
-
-    ``keep`` lists extra message columns to carry along (for example ``timestamp``
-    as the arrival time, or ``value`` for the quarantine table).
+    """One row per message: position, ``parsed`` flag, the eight typed trade fields and ``reason``.
+
+    ``reason`` is the first failing validation check (null for a valid trade).
+    ``keep`` lists extra message columns to carry along as ``_msg_<name>``
+    (for example ``timestamp`` as the arrival time, or ``value`` for the
+    quarantine table).
+
+    The decoded columns leave through a Generate node (``inline`` of a
+    one-element array). Catalyst pushes filters through projections by
+    inlining them, so a filter on a decoded column (``reason IS NULL``, the
+    ``timestamp IS NOT NULL`` a window adds) would otherwise re-run the JSON
+    parse inside the filter; it never pushes a filter on generated columns
+    below the Generate, so each message is parsed exactly once.
     """
     keep = keep or []
     carried = [f"_msg_{c}" for c in keep]
@@ -37,9 +46,11 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     # then work on the small per-field VARIANTs.
     fields = staged.select("partition", "offset", *carried, F.col("_v").isNotNull().alias("parsed"),
                            *[decode.field(F.col("_v"), n).alias(f"_f_{n}") for n in decode.READERS])
-    return fields.select("partition", "offset", *carried, "parsed",
-                         *[F.when(F.col("parsed"), read(F.col(f"_f_{n}"))).alias(n)
-                           for n, read in decode.READERS.items()])
+    typed = fields.select("partition", "offset", *carried, "parsed",
+                          *[F.when(F.col("parsed"), read(F.col(f"_f_{n}"))).alias(n)
+                            for n, read in decode.READERS.items()])
+    row = F.struct("parsed", *decode.READERS, reject_reason().alias("reason"))
+    return typed.select("partition", "offset", *carried, F.inline(F.array(row)))
 
 
 def reject_reason(parsed: Column | None = None) -> Column:
@@ -56,15 +67,8 @@ def reject_reason(parsed: Column | None = None) -> Column:
 
 
 def with_reason(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decoded messages with a ``reason`` column (null when valid).
-
-    The reason is produced by exploding a one-element array, i.e. by a
-    Generate node. Catalyst pushes a filter through projections by inlining
-    them, which would re-run the JSON decode once per reference in the filter;
-    it does not push a filter on a generated column below the Generate, so
-    splitting on the reason decodes each message exactly once.
-    """
-    return decode_messages(messages, keep).select("*", F.explode(F.array(reject_reason())).alias("reason"))
+    """Decoded messages with their rejection ``reason`` (null when valid)."""
+    return decode_messages(messages, keep)
 
 
 def valid_trades(messages: DataFrame) -> DataFrame:

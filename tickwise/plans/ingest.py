@@ -15,7 +15,7 @@ from tickwise.sources import tables
 
 
 def decode_trades(spark: SparkSession, base: str) -> DataFrame:
-    return validate.decode_messages(messages(spark, base))
+    return validate.decode_messages(messages(spark, base)).drop("reason")
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
