@@ -15,10 +15,10 @@ def test_average_path_values():
 
 def test_path_length_on_a_hand_built_tree():
     # Root splits feature 0 at 0.5; the left leaf holds 1 row, the right leaf 3 rows.
-    tree = {"feature": [0, -1, -1], "split": [0.5, 0.0, 0.0], "left": [1, -1, -1],
-            "right": [2, -1, -1], "size": [4, 1, 3]}
+    tree = {"node_feature": [0, -1, -1], "node_split": [0.5, 0.0, 0.0], "node_left": [1, -1, -1],
+            "node_right": [2, -1, -1], "node_size": [4, 1, 3], "n_trees": 1}
     x = np.array([[0.1], [0.9]])
-    got = iforest.path_lengths(tree, x)
+    got = iforest.forest_path_lengths(tree, x)[:, 0]
     assert got[0] == 1.0
     assert abs(got[1] - (1.0 + iforest.average_path([3])[0])) < 1e-12
 
@@ -36,8 +36,9 @@ def _group(n=300, seed=0):
 def test_scores_threshold_and_outliers():
     pdf = _group()
     model = iforest.fit_group(pdf, ["a", "b", "c"], 100, 0.05, 42).iloc[0]
-    trees = model["trees"]
-    s = iforest.score(trees, int(model["sample_size"]), pdf[["a", "b", "c"]].to_numpy())
+    forest = {c: model[c] for c in iforest.FOREST_COLUMNS}
+    forest["n_trees"] = int(model["n_trees"])
+    s = iforest.score(forest, int(model["sample_size"]), pdf[["a", "b", "c"]].to_numpy())
     assert (s >= -1).all() and (s < 0).all()
     flagged = (s < model["threshold"]).mean()
     assert 0.03 <= flagged <= 0.07

@@ -18,6 +18,7 @@ from tickwise.operators import features as feats
 from tickwise.operators import iforest
 from tickwise.operators.reports import recent_trades
 from tickwise.schemas import FEATURES
+from tickwise.session import python_stage_partitions
 
 MAX_ROWS = 1000
 MIN_ROWS = 20
@@ -93,11 +94,14 @@ def scaled_features(slice_: DataFrame) -> DataFrame:
 def fit_forests(scaled: DataFrame, n_trees: int = N_TREES, contamination: float = CONTAMINATION,
                 seed: int = SEED) -> DataFrame:
     """One forest per symbol: (symbol, sample_size, n_trees, threshold, trees)."""
-    schema = (f"symbol string, sample_size int, n_trees int, threshold double, "
-              f"trees array<{iforest.TREE_TYPE}>")
+    forest_cols = ", ".join(f"{c} {t}" for c, t in iforest.FOREST_COLUMNS.items())
+    schema = f"symbol string, sample_size int, n_trees int, threshold double, {forest_cols}"
     fn = functools.partial(iforest.fit_group, features=FEATURES, n_trees=n_trees,
                            contamination=contamination, seed=seed)
-    return (scaled.select("trade_id", "symbol", *FEATURES)
+    # An explicit partition count keeps adaptive execution from coalescing this
+    # small-but-CPU-heavy input into one Python worker; the groupBy reuses it.
+    parts = python_stage_partitions(scaled.sparkSession)
+    return (scaled.select("trade_id", "symbol", *FEATURES).repartition(parts, "symbol")
                   .groupBy("symbol").applyInPandas(fn, schema))
 
 
@@ -111,7 +115,7 @@ def train(trades: DataFrame, max_rows: int = MAX_ROWS, min_rows: int = MIN_ROWS,
     return (baseline_stats(slice_).join(scaler, "symbol").join(forests, "symbol")
             .select("symbol", "n_train", F.lit(contamination).alias("contamination"), "price_mean",
                     "price_std", "volume_mean", "volume_std", "feature_mean", "feature_scale",
-                    "sample_size", "threshold", "trees"))
+                    "sample_size", "n_trees", "threshold", *iforest.FOREST_COLUMNS))
 
 
 def scoring_slice(trades: DataFrame, limit: int = SCORING_LIMIT, symbol: str | None = None) -> DataFrame:
@@ -161,8 +165,12 @@ def forest_scores(scored: DataFrame, models: DataFrame, buckets: int = 1) -> Dat
     """
     filled = slice_features(scored.join(models.select("symbol"), "symbol", "left_semi"))
     rows = filled.withColumn("_bucket", F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("int"))
-    reps = models.select("symbol", "feature_mean", "feature_scale", "sample_size", "threshold", "trees",
+    reps = models.select("symbol", "feature_mean", "feature_scale", "sample_size", "n_trees", "threshold",
+                         *iforest.FOREST_COLUMNS,
                          F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bucket"))
+    parts = python_stage_partitions(scored.sparkSession)
+    rows = rows.repartition(parts, "symbol", "_bucket")
+    reps = reps.repartition(parts, "symbol", "_bucket")
     out = (rows.groupBy("symbol", "_bucket")
                .cogroup(reps.groupBy("symbol", "_bucket"))
                .applyInPandas(iforest.score_group(FEATURES), "trade_id string, score double, pattern boolean"))
@@ -215,7 +223,8 @@ def unmodelled_symbols(scored: DataFrame, modelled: DataFrame) -> DataFrame:
 MODEL_STORE_SCHEMA = (
     "symbol string, n_train int, contamination double, price_mean double, price_std double, "
     "volume_mean double, volume_std double, feature_mean array<double>, feature_scale array<double>, "
-    f"sample_size int, threshold double, trees array<{iforest.TREE_TYPE}>")
+    "sample_size int, n_trees int, threshold double, "
+    + ", ".join(f"{c} {t}" for c, t in iforest.FOREST_COLUMNS.items()))
 
 
 TRAINING_SLICE_SQL = """

@@ -2,8 +2,9 @@
 
 Training runs inside ``groupBy("symbol").applyInPandas``: each group is one
 symbol's training slice, capped at ``max_rows`` rows, so a group's memory is
-bounded whatever the data size. Trees are stored as flat arrays (feature,
-split, left, right, size per node) in a model DataFrame, one row per symbol.
+bounded whatever the data size. A forest is stored as five flat node arrays
+(feature, split, left, right, size) in a model DataFrame, one row per symbol;
+nodes 0..n_trees-1 are the roots and child indices point into the same arrays.
 Scoring cogroups feature rows with their symbol's model by (symbol, bucket),
 so a large scoring set is spread over many tasks and the trees are never
 joined onto every row.
@@ -19,8 +20,9 @@ import pandas as pd
 
 EULER_GAMMA = 0.5772156649015329
 
-TREE_TYPE = ("struct<feature:array<int>, split:array<double>, left:array<int>, "
-             "right:array<int>, size:array<int>>")
+# Model columns holding a forest, and their Spark types.
+FOREST_COLUMNS = {"node_feature": "array<int>", "node_split": "array<double>", "node_left": "array<int>",
+                  "node_right": "array<int>", "node_size": "array<int>"}
 
 
 def average_path(n) -> np.ndarray:
@@ -43,8 +45,7 @@ def grow_forest(x: np.ndarray, n_trees: int, rng: np.random.Generator,
     to depth ceil(log2(that size)); a node splits a random non-constant
     feature at a uniform point of its range. All trees of a level are handled
     by the same NumPy operations, so the cost grows with the number of levels,
-    not the number of nodes. Returns per-tree node arrays (root first) and
-    the sample size.
+    not the number of nodes. Returns the flat node arrays and the sample size.
     """
     n, d = x.shape
     psi = min(max_samples, n)
@@ -52,101 +53,68 @@ def grow_forest(x: np.ndarray, n_trees: int, rng: np.random.Generator,
     picks = np.concatenate([rng.choice(n, size=psi, replace=False) for _ in range(n_trees)])
     xs = x[picks]
     node = np.repeat(np.arange(n_trees), psi)  # node of every drawn row; roots are 0..n_trees-1
-    tree_of = list(range(n_trees))
-    feature = [-1] * n_trees
-    split = [0.0] * n_trees
-    left = [-1] * n_trees
-    right = [-1] * n_trees
-    size = [psi] * n_trees
+    capacity = n_trees * (2 ** (max_depth + 1))
+    tree_of = np.full(capacity, -1, dtype=np.int64)
+    feature = np.full(capacity, -1, dtype=np.int64)
+    split = np.zeros(capacity)
+    left = np.full(capacity, -1, dtype=np.int64)
+    right = np.full(capacity, -1, dtype=np.int64)
+    size = np.zeros(capacity, dtype=np.int64)
+    tree_of[:n_trees] = np.arange(n_trees)
+    size[:n_trees] = psi
+    used = n_trees
     frontier = np.arange(n_trees)
     for _ in range(max_depth):
-        sizes = np.asarray(size)[frontier]
-        frontier = frontier[sizes > 1]
+        frontier = frontier[size[frontier] > 1]
         if frontier.size == 0:
             break
-        candidate = np.zeros(len(size), dtype=bool)
+        candidate = np.zeros(used, dtype=bool)
         candidate[frontier] = True
         rows = np.flatnonzero(candidate[node])
         order = rows[np.argsort(node[rows], kind="stable")]
-        sorted_nodes = node[order]
-        uniq, starts = np.unique(sorted_nodes, return_index=True)
+        uniq, starts = np.unique(node[order], return_index=True)
         lo = np.minimum.reduceat(xs[order], starts, axis=0)
         hi = np.maximum.reduceat(xs[order], starts, axis=0)
         spread = hi > lo
         counts = spread.sum(axis=1)
         ok = counts > 0
         uniq, lo, hi, spread, counts = uniq[ok], lo[ok], hi[ok], spread[ok], counts[ok]
-        if uniq.size == 0:
+        m = uniq.size
+        if m == 0:
             break
-        k = np.floor(rng.random(uniq.size) * counts).astype(np.int64)
+        k = np.floor(rng.random(m) * counts).astype(np.int64)
         f = np.argmax(np.cumsum(spread, axis=1) > k[:, None], axis=1)
-        a, b = lo[np.arange(uniq.size), f], hi[np.arange(uniq.size), f]
-        cut = a + rng.random(uniq.size) * (b - a)
+        a, b = lo[np.arange(m), f], hi[np.arange(m), f]
+        cut = a + rng.random(m) * (b - a)
         bad = ~((cut > a) & (cut < b))
         cut[bad] = (a[bad] + b[bad]) / 2.0
-        first = len(size)
-        lefts = first + 2 * np.arange(uniq.size)
+        lefts = used + 2 * np.arange(m)
         rights = lefts + 1
-        slot = np.full(len(size), -1, dtype=np.int64)
-        slot[uniq] = np.arange(uniq.size)
+        slot = np.full(used, -1, dtype=np.int64)
+        slot[uniq] = np.arange(m)
         moving = rows[slot[node[rows]] >= 0]
         j = slot[node[moving]]
-        go_left = xs[moving, f[j]] < cut[j]
-        node[moving] = np.where(go_left, lefts[j], rights[j])
-        child_sizes = np.bincount(node[moving] - first, minlength=2 * uniq.size)
-        for i, parent in enumerate(uniq.tolist()):
-            feature[parent] = int(f[i])
-            split[parent] = float(cut[i])
-            left[parent] = int(lefts[i])
-            right[parent] = int(rights[i])
-        tree_parent = [tree_of[p] for p in uniq.tolist()]
-        for i in range(uniq.size):
-            for _side in range(2):
-                tree_of.append(tree_parent[i])
-                feature.append(-1)
-                split.append(0.0)
-                left.append(-1)
-                right.append(-1)
-        size.extend(child_sizes.tolist())
-        frontier = np.arange(first, len(size))
-    return _split_trees(n_trees, np.asarray(tree_of), feature, split, left, right, size), psi
-
-
-def _split_trees(n_trees, tree_of, feature, split, left, right, size) -> list[dict]:
-    """Per-tree node arrays with tree-local child indices, root first."""
-    feature, split = np.asarray(feature), np.asarray(split)
-    left, right, size = np.asarray(left), np.asarray(right), np.asarray(size)
-    local = np.zeros(len(tree_of), dtype=np.int64)
-    trees = []
-    members = [np.flatnonzero(tree_of == t) for t in range(n_trees)]
-    for nodes in members:
-        local[nodes] = np.arange(nodes.size)
-    for nodes in members:
-        lf, rt = left[nodes], right[nodes]
-        trees.append({
-            "feature": feature[nodes].astype(int).tolist(),
-            "split": split[nodes].astype(float).tolist(),
-            "left": np.where(lf >= 0, local[np.maximum(lf, 0)], -1).astype(int).tolist(),
-            "right": np.where(rt >= 0, local[np.maximum(rt, 0)], -1).astype(int).tolist(),
-            "size": size[nodes].astype(int).tolist(),
-        })
-    return trees
-
-
-def path_lengths(tree: dict, x: np.ndarray) -> np.ndarray:
-    """Depth of the leaf each row reaches plus c(leaf size), for one tree."""
-    return forest_path_lengths([tree], x)[:, 0]
-
-
-def forest_path_lengths(trees: list[dict], x: np.ndarray) -> np.ndarray:
+        node[moving] = np.where(xs[moving, f[j]] < cut[j], lefts[j], rights[j])
+        feature[uniq], split[uniq], left[uniq], right[uniq] = f, cut, lefts, rights
+        tree_of[lefts] = tree_of[uniq]
+        tree_of[rights] = tree_of[uniq]
+        size[used:used + 2 * m] = np.bincount(node[moving] - used, minlength=2 * m)
+        frontier = np.arange(used, used + 2 * m)
+        used += 2 * m
+    forest = {"node_feature": feature[:used].astype(np.int32), "node_split": split[:used],
+              "node_left": left[:used].astype(np.int32), "node_right": right[:used].astype(np.int32),
+              "node_size": size[:used].astype(np.int32), "n_trees": n_trees}
+    return forest, psi
+
+
+def forest_path_lengths(forest: dict, x: np.ndarray) -> np.ndarray:
     """Path length of every row in every tree, shape (rows, trees), all trees walked together."""
-    offsets = np.cumsum([0] + [len(t["feature"]) for t in trees[:-1]])
-    feature = np.concatenate([np.asarray(t["feature"], dtype=np.int64) for t in trees])
-    split = np.concatenate([np.asarray(t["split"], dtype=float) for t in trees])
-    left = np.concatenate([np.asarray(t["left"], dtype=np.int64) + o for t, o in zip(trees, offsets)])
-    right = np.concatenate([np.asarray(t["right"], dtype=np.int64) + o for t, o in zip(trees, offsets)])
-    size = np.concatenate([np.asarray(t["size"], dtype=float) for t in trees])
-    node = np.tile(offsets, (len(x), 1))
+    feature = np.asarray(forest["node_feature"], dtype=np.int64)
+    split = np.asarray(forest["node_split"], dtype=float)
+    left = np.asarray(forest["node_left"], dtype=np.int64)
+    right = np.asarray(forest["node_right"], dtype=np.int64)
+    size = np.asarray(forest["node_size"], dtype=float)
+    node = np.tile(np.arange(int(forest["n_trees"])), (len(x), 1))
     depth = np.zeros(node.shape)
     while True:
         f = feature[node]
@@ -160,11 +128,11 @@ def forest_path_lengths(trees: list[dict], x: np.ndarray) -> np.ndarray:
     return depth + average_path(size[node])
 
 
-def score(trees: list[dict], sample_size: int, x: np.ndarray) -> np.ndarray:
+def score(forest: dict, sample_size: int, x: np.ndarray) -> np.ndarray:
     """Anomaly score in [-1, 0): -2 ** (-mean path / c(sample_size)); lower is more anomalous."""
     if len(x) == 0:
         return np.zeros(0)
-    mean_path = forest_path_lengths(trees, x).mean(axis=1)
+    mean_path = forest_path_lengths(forest, x).mean(axis=1)
     norm = average_path([sample_size])[0] or 1.0
     return -np.power(2.0, -mean_path / norm)
 
@@ -185,16 +153,12 @@ def fit_group(pdf: pd.DataFrame, features: list[str], n_trees: int, contaminatio
     pdf = pdf.sort_values("trade_id", kind="mergesort")
     symbol = pdf["symbol"].iloc[0]
     x = pdf[features].to_numpy(dtype=float)
-    trees, psi = fit(x, n_trees, symbol_seed(seed, symbol))
-    train_scores = score(trees, psi, x)
+    forest, psi = fit(x, n_trees, symbol_seed(seed, symbol))
+    train_scores = score(forest, psi, x)
     threshold = float(np.quantile(train_scores, contamination))
-    return pd.DataFrame({
-        "symbol": [symbol],
-        "sample_size": [psi],
-        "n_trees": [n_trees],
-        "threshold": [threshold],
-        "trees": [trees],
-    })
+    out = {"symbol": [symbol], "sample_size": [psi], "n_trees": [n_trees], "threshold": [threshold]}
+    out.update({c: [forest[c]] for c in FOREST_COLUMNS})
+    return pd.DataFrame(out)
 
 
 def score_group(features: list[str]):
@@ -208,8 +172,9 @@ def score_group(features: list[str]):
         mean = np.asarray(m["feature_mean"], dtype=float)
         scale = np.asarray(m["feature_scale"], dtype=float)
         x = (rows[features].to_numpy(dtype=float) - mean) / scale
-        trees = [dict(t) for t in m["trees"]]
-        s = score(trees, int(m["sample_size"]), x)
+        forest = {c: m[c] for c in FOREST_COLUMNS}
+        forest["n_trees"] = int(m["n_trees"])
+        s = score(forest, int(m["sample_size"]), x)
         return pd.DataFrame({"trade_id": rows["trade_id"].to_numpy(), "score": s,
                              "pattern": s < float(m["threshold"])})
 

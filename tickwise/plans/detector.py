@@ -83,8 +83,7 @@ def trained_models(spark: SparkSession, base: str) -> DataFrame:
 
 def iforest_train(spark: SparkSession, base: str) -> DataFrame:
     return trained_models(spark, base).select(
-        "symbol", "n_train", "sample_size", F.size("trees").cast("int").alias("n_trees"), "contamination",
-        "threshold")
+        "symbol", "n_train", "sample_size", "n_trees", "contamination", "threshold")
 
 
 def train_all_models(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:

@@ -63,3 +63,17 @@ def spread(df):
         return df
     want = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def python_stage_partitions(spark: SparkSession) -> int:
+    """Partition count for a CPU-heavy grouped Pandas UDF stage.
+
+    Twice the cluster's cores, and never equal to ``spark.sql.shuffle.partitions``:
+    an explicit repartition with the shuffle's own count and key is folded into
+    the upstream exchange, which adaptive execution may then coalesce into a
+    single Python worker when the input is small in bytes but heavy in CPU.
+    """
+    parts = 2 * spark.sparkContext.defaultParallelism
+    if str(parts) == spark.conf.get("spark.sql.shuffle.partitions"):
+        parts += 1
+    return parts
