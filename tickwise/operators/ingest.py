@@ -24,10 +24,20 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
                  .where(F.col("_first") == 1).drop("_first"))
 
 
+def stored_matches(stored_ids: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored ids among ``ids``.
+
+    Written as a semi-join of the store against the incoming ids so the small
+    side is the incoming one: for a micro-batch the planner broadcasts it and
+    the store's id column is scanned without being shuffled.
+    """
+    return stored_ids.select("trade_id").join(ids.select("trade_id").distinct(), "trade_id", "left_semi")
+
+
 def new_trades(valid: DataFrame, stored_ids: DataFrame, created_at=None) -> DataFrame:
     """Valid trades to append: not stored yet, first arrival wins, stamped with the write time."""
     created_at = F.localtimestamp() if created_at is None else created_at
-    fresh = valid.join(stored_ids.select("trade_id"), "trade_id", "left_anti")
+    fresh = valid.join(stored_matches(stored_ids, valid), "trade_id", "left_anti")
     return first_arrivals(fresh).select(*TRADE_FIELDS, created_at.cast("timestamp_ntz").alias("created_at"))
 
 
@@ -40,7 +50,7 @@ def duplicate_ids(valid: DataFrame, stored: DataFrame) -> DataFrame:
     """
     copy = F.struct(*[F.col(c) for c in TRADE_FIELDS]).alias("copy")
     msgs = valid.select("trade_id", copy, F.lit(1).alias("from_message"))
-    hits = (stored.join(valid.select("trade_id"), "trade_id", "left_semi")
+    hits = (stored.join(valid.select("trade_id").distinct(), "trade_id", "left_semi")
                   .select("trade_id", copy, F.lit(0).alias("from_message")))
     grouped = (msgs.unionByName(hits).groupBy("trade_id")
                    .agg(F.sum("from_message").cast("long").alias("message_count"),

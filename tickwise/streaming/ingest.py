@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, reports, validate
+from tickwise.session import spread
 from tickwise.streaming.tables import TradeStore, _exists
 
 SUMMARY_SCHEMA = ("symbol string, trade_count bigint, price_sum decimal(38,2), min_price decimal(10,2), "
@@ -66,7 +67,7 @@ class IngestJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body."""
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             decoded = validate.with_reason(batch, keep=["timestamp", "value"]).persist()
             (decoded.where(F.col("reason").isNotNull())

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import late, validate, windows
+from tickwise.session import spread
 from tickwise.streaming.tables import MetricsTable, _exists
 
 PARTIAL_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, symbol string, "
@@ -103,9 +104,8 @@ class WindowJob:
             self._clock_path(batch_id))
 
     # -- per batch -----------------------------------------------------------
-    def _batch_partials(self, valid: DataFrame, clock: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
-        """Partials of this batch's counted rows, and the classified rows."""
-        c = late.classify(valid, self.delay, self.size, seed_max=_ntz(clock))
+    def _batch_partials(self, c: DataFrame) -> DataFrame:
+        """Partials of the counted rows of a classified batch."""
         if self.policy == "fold":
             rows = c.withColumn("window_start", F.col("effective_start"))
             rows = rows.withColumn("window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(self.size)))
@@ -120,7 +120,7 @@ class WindowJob:
                         .select("window_start", "window_end", "symbol", "price_sum", "n", "min_price",
                                 "max_price", "total_volume",
                                 F.col("value_sum").cast("decimal(25,2)").alias("value_sum")))
-        return partials, c
+        return partials
 
     def _closed(self, clock: dt.datetime | None) -> Column:
         if clock is None:
@@ -132,14 +132,17 @@ class WindowJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body."""
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
-            valid = validate.valid_trades(batch).persist()
             state, clock = self._load(batch_id)
-            partials, classified = self._batch_partials(valid, clock)
+            classified = late.classify(validate.valid_trades(batch), self.delay, self.size,
+                                       seed_max=_ntz(clock)).persist()
+            stats = classified.agg(F.sum(F.col("dropped").cast("long")).alias("dropped"),
+                                   F.max("timestamp").alias("batch_max")).first()
             if self.policy == "drop":
-                self.dropped += classified.where(F.col("dropped")).count()
-            batch_max = valid.agg(F.max("timestamp")).first()[0]
+                self.dropped += stats["dropped"] or 0
+            batch_max = stats["batch_max"]
+            partials = self._batch_partials(classified)
             new_clock = max([t for t in (clock, batch_max) if t is not None], default=None)
             merged = combine(state.unionByName(partials)).persist()
             closed = self._closed(new_clock)
@@ -152,7 +155,7 @@ class WindowJob:
             self._save(batch_id, merged.where(~closed), new_clock)
             self.last_batch = batch_id
             merged.unpersist()
-            valid.unpersist()
+            classified.unpersist()
         finally:
             batch.unpersist()
 
