@@ -123,3 +123,20 @@ def test_late_counts_add_up(spark, folder):
     assert sum(r["valid_rows"] for r in counts) == valid
     classified = late.classify(validate.valid_trades(tables.messages_table(spark, folder)))
     assert sum(r["dropped_rows"] for r in counts) == classified.where("dropped").count()
+
+
+def test_commits_follow_the_stored_batches(spark, folder, tmp_path):
+    from tickwise.operators import positions
+
+    work = str(tmp_path / "ingest")
+    store = TradeStore(spark, [tables.table_path(folder, "trades")], f"{work}/appended")
+    job = IngestJob(spark, store, work)
+    messages = tables.messages_table(spark, folder)
+    job.process(messages, 0)
+    commits = job.commits()
+    ends = {(r["topic"], r["partition"]): r["m"] for r in
+            messages.groupBy("topic", "partition").agg({"offset": "max"}).withColumnRenamed("max(offset)", "m").collect()}
+    got = {(r["topic"], r["partition"]): r["committed_offset"] for r in commits.collect()}
+    assert got == {k: v + 1 for k, v in ends.items()}
+    # A consumer resumed from those positions has nothing left to read.
+    assert positions.resume_from_commits(messages, commits, "trade-ingest").count() == 0

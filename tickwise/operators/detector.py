@@ -9,8 +9,6 @@ those bounded slices; statistics tables have one row per symbol.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,8 +94,9 @@ def fit_forests(scaled: DataFrame, n_trees: int = N_TREES, contamination: float
     """One forest per symbol: (symbol, sample_size, n_trees, threshold, trees)."""
     forest_cols = ", ".join(f"{c} {t}" for c, t in iforest.FOREST_COLUMNS.items())
     schema = f"symbol string, sample_size int, n_trees int, threshold double, {forest_cols}"
-    fn = functools.partial(iforest.fit_group, features=FEATURES, n_trees=n_trees,
-                           contamination=contamination, seed=seed)
+    def fn(pdf):
+        return iforest.fit_group(pdf, FEATURES, n_trees, contamination, seed)
+
     # An explicit partition count keeps adaptive execution from coalescing this
     # small-but-CPU-heavy input into one Python worker; the groupBy reuses it.
     parts = python_stage_partitions(scaled.sparkSession)

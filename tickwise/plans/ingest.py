@@ -71,9 +71,12 @@ def volume_alerts(spark: SparkSession, base: str) -> DataFrame:
     return reports.high_volume_alerts(validate_trades(spark, base), keep=["partition", "offset"])
 
 
-def publish_trades(spark: SparkSession, base: str) -> DataFrame:
+def publish_trades(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Encode every stored trade as a keyed JSON message and publish it to a folder sink."""
+    from tickwise.session import job_dir
     from tickwise.sources import topic
-    return topic.encode_trades(tables.trades_table(spark, base))
+    folder = folder or f"{job_dir(spark, 'publish')}/messages"
+    return topic.publish_to_folder(topic.encode_trades(tables.trades_table(spark, base)), folder)
 
 
 def stream_source_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -57,6 +57,17 @@ def encode_trades(trades: DataFrame) -> DataFrame:
                          F.encode(value, "UTF-8").alias("value"))
 
 
+def publish_to_folder(messages: DataFrame, folder: str) -> DataFrame:
+    """Write encoded messages to a folder sink and return what the sink holds.
+
+    The write job finishes only when every task's files are committed, which
+    is the folder sink's acknowledgement; the returned rows are read back
+    from the committed files.
+    """
+    messages.write.mode("overwrite").parquet(folder)
+    return messages.sparkSession.read.schema("trade_id string, key binary, value binary").parquet(folder)
+
+
 def write_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:
     """Publish (key, value) rows to Kafka; the producer waits for all in-sync replicas."""
     (messages.select("key", "value").write.format("kafka")

@@ -50,10 +50,11 @@ def _as_summary_partials(df: DataFrame) -> DataFrame:
 class IngestJob:
     """Store-once ingest with quarantine and a live per-symbol summary."""
 
-    def __init__(self, spark: SparkSession, store: TradeStore, work_dir: str):
+    def __init__(self, spark: SparkSession, store: TradeStore, work_dir: str, group_id: str = "trade-ingest"):
         self.spark = spark
         self.store = store
         self.work_dir = work_dir.rstrip("/")
+        self.group_id = group_id
 
     def _summary_path(self, batch_id: int) -> str:
         return f"{self.work_dir}/summary/{batch_id}"
@@ -78,15 +79,36 @@ class IngestJob:
                                     "trade_type", "total_value", "is_anomaly",
                                     F.col("_msg_timestamp").alias("arrived_at")))
             stored = self.store.read(before_batch=batch_id)
-            fresh = ingest.new_trades(valid, stored)
+            fresh = ingest.new_trades(valid, stored, small_input=True)
             self.store.append(fresh, batch_id)
             new_rows = self.store.batch_rows(batch_id)
             summary = combine_summary(self._summary_before(batch_id).unionByName(_as_summary_partials(new_rows)))
             summary.write.mode("overwrite").parquet(self._summary_path(batch_id))
+            self._commit(batch, batch_id)
             decoded.unpersist()
         finally:
             batch.unpersist()
 
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the group's next positions, only after the batch's writes succeeded.
+
+        One row per (topic, partition) the batch read: the offset after the
+        last message. A consumer restarted from these positions reads only
+        what this job has not stored (``operators.positions``).
+        """
+        (batch.groupBy("topic", "partition")
+              .agg((F.max("offset") + 1).alias("committed_offset"))
+              .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "committed_offset",
+                      F.localtimestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
+              .write.mode("overwrite").parquet(f"{self.work_dir}/commits/batch_id={batch_id}"))
+
+    def commits(self) -> DataFrame:
+        """Latest committed position per (group, topic, partition)."""
+        from pyspark.sql import Window
+        c = self.spark.read.parquet(f"{self.work_dir}/commits")
+        w = Window.partitionBy("group_id", "topic", "partition").orderBy(F.col("batch_id").desc())
+        return c.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         trigger = trigger or {"processingTime": "2 seconds"}
         return (messages.writeStream.foreachBatch(self.process)
