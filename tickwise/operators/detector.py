@@ -200,8 +200,11 @@ def anomaly_report(detected: DataFrame, per_symbol: int = REPORT_PER_SYMBOL) ->
 
 def anomaly_counts(detected: DataFrame) -> DataFrame:
     """Detected anomalies per symbol plus a total row whose symbol is null."""
-    # ROLLUP gives the per-symbol rows and the grand total (symbol null) in one pass.
-    return detected.rollup("symbol").agg(F.count(F.lit(1)).alias("anomaly_count"))
+    per = detected.groupBy("symbol").agg(F.count(F.lit(1)).alias("anomaly_count"))
+    # A global aggregate always yields one row, so the total exists (0) even
+    # when nothing was detected; it reuses the per-symbol exchange.
+    total = per.agg(F.coalesce(F.sum("anomaly_count"), F.lit(0)).cast("long").alias("anomaly_count"))
+    return per.unionByName(total.select(F.lit(None).cast("string").alias("symbol"), "anomaly_count"))
 
 
 def label_agreement(scored: DataFrame, models: DataFrame, detected: DataFrame) -> DataFrame:

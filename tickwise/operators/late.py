@@ -31,7 +31,7 @@ def _floor(ts: Column, seconds: int) -> Column:
     return F.window(ts, f"{seconds} seconds").start
 
 
-def with_running_max(valid: DataFrame, block_seconds: int = 60, seed_max: Column | None = None) -> DataFrame:
+def with_running_max(valid: DataFrame, block_seconds: int = 10, seed_max: Column | None = None) -> DataFrame:
     """Add ``prior_max`` (largest event time strictly earlier in arrival order) and
     ``seen_max`` (largest event time up to and including the row).
 
@@ -58,7 +58,7 @@ def with_running_max(valid: DataFrame, block_seconds: int = 60, seed_max: Column
 
 
 def classify(valid: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-             window_seconds: int = WINDOW_SECONDS, block_seconds: int = 60,
+             window_seconds: int = WINDOW_SECONDS, block_seconds: int = 10,
              seed_max: Column | None = None) -> DataFrame:
     """Each valid row with its own window, ``dropped`` flag and folded ``effective_start``."""
     rm = with_running_max(valid, block_seconds, seed_max)

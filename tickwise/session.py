@@ -32,23 +32,36 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tickwise`` importable on executors that run Python tasks.
+    """Make ``tickwise`` importable in the Python workers of every executor.
 
-    Zips the package once per SparkContext and adds it with ``addPyFile``.
-    On a cluster where the package is installed on every node this is a no-op
-    for correctness and only costs one small upload.
+    Zips the package in memory, writes the archive once per SparkContext into
+    the shared checkpoint folder (through the Hadoop file system, so it works
+    for local and distributed stores alike) and adds it with ``addPyFile``.
+    Where the package is installed on every node this only costs one upload.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
-    import shutil
-    import tempfile
+    import io
+    import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    work = tempfile.mkdtemp(prefix="tickwise-zip-")
-    archive = shutil.make_archive(os.path.join(work, "tickwise"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir="tickwise")
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{job_dir(spark, 'pyfiles')}/tickwise.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
 
 
