@@ -140,3 +140,16 @@ def test_commits_follow_the_stored_batches(spark, folder, tmp_path):
     assert got == {k: v + 1 for k, v in ends.items()}
     # A consumer resumed from those positions has nothing left to read.
     assert positions.resume_from_commits(messages, commits, "trade-ingest").count() == 0
+
+
+def test_create_tables_is_idempotent(spark, folder, tmp_path):
+    from tickwise.streaming.tables import create_tables
+
+    root = str(tmp_path / "db")
+    store, metrics = create_tables(spark, root, [tables.table_path(folder, "trades")],
+                                   tables.table_path(folder, "stock_metrics"))
+    n = metrics.read().count()
+    assert n == tables.metrics_table(spark, folder).count()
+    _, again = create_tables(spark, root)
+    assert again.read().count() == n
+    assert store.read().count() == tables.trades_table(spark, folder).count()

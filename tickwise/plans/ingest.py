@@ -7,7 +7,6 @@ here they run over the whole replayable message table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, positions, reports, upsert, validate, windows
 from tickwise.session import spread

@@ -107,3 +107,18 @@ class MetricsTable:
         # The merge reads the partitions it replaces: materialise it first.
         checkpoint_root(self.spark)
         self._write(merged.checkpoint(eager=True), "overwrite")
+
+
+def create_tables(spark: SparkSession, root: str, trades_base: Sequence[str] = (),
+                  metrics_base: str | None = None) -> tuple[TradeStore, MetricsTable]:
+    """Open the job's output tables under ``root``, creating them if absent.
+
+    The trades store appends to ``root/trades``; the metrics table lives in
+    ``root/stock_metrics`` partitioned by date, seeded from ``metrics_base``
+    when given. Existing tables are left as they are.
+    """
+    root = root.rstrip("/")
+    store = TradeStore(spark, list(trades_base), f"{root}/trades")
+    metrics = MetricsTable(spark, f"{root}/stock_metrics", metrics_base)
+    metrics.ensure()
+    return store, metrics
