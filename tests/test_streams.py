@@ -50,7 +50,8 @@ def _as_set(df):
 
 def test_watermark_job_over_batches_matches_sql(spark, folder, topic_dir, tmp_path):
     work = str(tmp_path / "w")
-    job = WindowJob(spark, work, MetricsTable(spark, f"{work}/table"), policy="drop", emit="closed")
+    job = WindowJob(spark, work, MetricsTable(spark, f"{work}/table"), policy="drop", emit="closed",
+                    keep_emitted=True)
     _run(job, spark, topic_dir, 4, f"{work}/ck")
     assert job.last_batch == 3
     rows_equal(job.emitted(), duck(folder), swin.STREAM_TUMBLING_SQL)

@@ -78,11 +78,13 @@ def _run_windows(spark: SparkSession, base: str, name: str, seed_stored: bool, *
 
 
 def stream_tumbling_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return _run_windows(spark, base, "tumbling", True, policy="drop", emit="closed").emitted()
+    return _run_windows(spark, base, "tumbling", True, policy="drop", emit="closed", keep_emitted=True).emitted()
 
 
 def stream_sliding_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return _run_windows(spark, base, "sliding", False, policy="drop", emit="closed", size=300, slide=60).emitted()
+    job = _run_windows(spark, base, "sliding", False, policy="drop", emit="closed", size=300, slide=60,
+                       keep_emitted=True)
+    return job.emitted()
 
 
 def stream_tumbling_flush(spark: SparkSession, base: str) -> DataFrame:

@@ -34,7 +34,6 @@ from tickwise.streaming.tables import MetricsTable, _exists
 PARTIAL_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, symbol string, "
                   "price_sum decimal(20,2), n bigint, min_price decimal(10,2), max_price decimal(10,2), "
                   "total_volume bigint, value_sum decimal(25,2)")
-CLOCK_SCHEMA = "max_ts timestamp_ntz"
 
 
 def combine(partials: DataFrame) -> DataFrame:
@@ -47,6 +46,35 @@ def combine(partials: DataFrame) -> DataFrame:
                          F.sum("value_sum").cast("decimal(25,2)").alias("value_sum")))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _write_small(spark: SparkSession, path: str, text: str) -> None:
+    """Write a one-line marker file through the Hadoop file system (no Spark job)."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_small(spark: SparkSession, path: str) -> str | None:
+    """Contents of a marker file, or None when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    jio = spark.sparkContext._jvm.java.io
+    reader = jio.BufferedReader(jio.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def _ntz(value: dt.datetime | None) -> Column:
     if value is None:
         return F.lit(None).cast("timestamp_ntz")
@@ -58,13 +86,13 @@ class WindowJob:
 
     ``policy``: ``"drop"`` (5 s event-time watermark) or ``"fold"`` (one clock,
     late rows counted in the open window). ``size``/``slide`` in seconds.
-    ``sink`` receives finished rows via upsert; ``outputs`` (a folder) also
-    keeps every emitted row per batch for inspection.
+    ``sink`` receives finished rows via upsert; with ``keep_emitted`` every
+    emitted row is also kept per batch (``emitted()``), as an append-only log.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, sink: MetricsTable, policy: str = "drop",
                  emit: str = "closed", size: int = 60, slide: int | None = None,
-                 delay_seconds: int = late.WATERMARK_DELAY_SECONDS):
+                 delay_seconds: int = late.WATERMARK_DELAY_SECONDS, keep_emitted: bool = False):
         if policy not in ("drop", "fold"):
             raise ValueError("policy must be 'drop' or 'fold'")
         if emit not in ("closed", "all"):
@@ -79,6 +107,7 @@ class WindowJob:
         self.size = size
         self.slide = slide
         self.delay = delay_seconds
+        self.keep_emitted = keep_emitted
         self.dropped = 0
         self.last_batch = -1
 
@@ -92,16 +121,16 @@ class WindowJob:
     def _load(self, batch_id: int) -> tuple[DataFrame, dt.datetime | None]:
         """State and clock left by the batch before ``batch_id``."""
         prev = batch_id - 1
-        if prev < 0 or not _exists(self.spark, self._clock_path(prev)):
+        text = _read_small(self.spark, self._clock_path(prev)) if prev >= 0 else None
+        if text is None:
             return self.spark.createDataFrame([], PARTIAL_SCHEMA), None
         state = self.spark.read.schema(PARTIAL_SCHEMA).parquet(self._state_path(prev))
-        row = self.spark.read.schema(CLOCK_SCHEMA).parquet(self._clock_path(prev)).first()
-        return state, (row["max_ts"] if row else None)
+        return state, (dt.datetime.fromisoformat(text) if text else None)
 
     def _save(self, batch_id: int, state: DataFrame, clock: dt.datetime | None) -> None:
+        """Snapshot the open windows, then the clock; the clock file marks the snapshot complete."""
         state.write.mode("overwrite").parquet(self._state_path(batch_id))
-        self.spark.createDataFrame([(clock,)], CLOCK_SCHEMA).write.mode("overwrite").parquet(
-            self._clock_path(batch_id))
+        _write_small(self.spark, self._clock_path(batch_id), clock.isoformat() if clock else "")
 
     # -- per batch -----------------------------------------------------------
     def _batch_partials(self, c: DataFrame) -> DataFrame:
@@ -160,10 +189,12 @@ class WindowJob:
             batch.unpersist()
 
     def _emit(self, finished: DataFrame, batch_id: int, tag: str = "") -> None:
-        """Keep the batch's emitted rows (replaced on replay) and upsert them into the sink."""
-        path = f"{self.work_dir}/emitted/{batch_id}{tag}"
-        finished.write.mode("overwrite").parquet(path)
-        self.sink.upsert(self.spark.read.schema(windows.METRICS_SCHEMA).parquet(path))
+        """Upsert the batch's finished rows into the sink (and log them, replaced on replay)."""
+        if self.keep_emitted:
+            path = f"{self.work_dir}/emitted/{batch_id}{tag}"
+            finished.write.mode("overwrite").parquet(path)
+            finished = self.spark.read.schema(windows.METRICS_SCHEMA).parquet(path)
+        self.sink.upsert(finished)
 
     def emitted(self) -> DataFrame:
         """Every row this job has emitted, across batches (later emissions of a key win in the sink)."""
