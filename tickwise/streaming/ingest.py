@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, reports, validate
 from tickwise.session import spread
-from tickwise.streaming.tables import TradeStore, _exists
+from tickwise.streaming.tables import TradeStore, latest_id
 
 SUMMARY_SCHEMA = ("symbol string, trade_count bigint, price_sum decimal(38,2), min_price decimal(10,2), "
                   "max_price decimal(10,2), total_volume bigint, total_value decimal(38,2), "
@@ -60,11 +60,11 @@ class IngestJob:
         return f"{self.work_dir}/summary/{batch_id}"
 
     def _summary_before(self, batch_id: int) -> DataFrame:
-        prev = batch_id - 1
-        if prev >= 0 and _exists(self.spark, self._summary_path(prev)):
+        prev = latest_id(self.spark, f"{self.work_dir}/summary", before=batch_id)
+        if prev is not None:
             return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._summary_path(prev))
         # First batch: summarise what was stored before the job started.
-        return _as_summary_partials(self.store.read(before_batch=0))
+        return _as_summary_partials(self.store.read(before_batch=batch_id))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body."""
@@ -120,14 +120,10 @@ class IngestJob:
 
     def summary_partials(self) -> DataFrame:
         """Latest summary state (the newest batch's snapshot)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.work_dir}/summary")
-        fs = root.getFileSystem(conf)
-        ids = [int(st.getPath().getName()) for st in fs.listStatus(root)] if fs.exists(root) else []
-        if not ids:
+        last = latest_id(self.spark, f"{self.work_dir}/summary")
+        if last is None:
             return _as_summary_partials(self.store.read())
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._summary_path(max(ids)))
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._summary_path(last))
 
     def symbol_summary(self) -> DataFrame:
         return reports.summary_from_partials(self.summary_partials())

@@ -37,6 +37,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def latest_id(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """Largest numeric child name of ``folder`` (below ``before`` if given), or None.
+
+    Jobs name per-batch snapshots by batch id; this finds the snapshot a batch
+    starts from without assuming batch ids are consecutive.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.isdigit() and (before is None or int(name) < before):
+            ids.append(int(name))
+    return max(ids) if ids else None
+
+
 class TradeStore:
     """Stored trades: read-only base locations plus per-batch appended folders."""
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import late, validate, windows
 from tickwise.session import spread
-from tickwise.streaming.tables import MetricsTable, _exists
+from tickwise.streaming.tables import MetricsTable, _exists, latest_id
 
 PARTIAL_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, symbol string, "
                   "price_sum decimal(20,2), n bigint, min_price decimal(10,2), max_price decimal(10,2), "
@@ -119,9 +119,9 @@ class WindowJob:
         return f"{self.work_dir}/clock/{batch_id}"
 
     def _load(self, batch_id: int) -> tuple[DataFrame, dt.datetime | None]:
-        """State and clock left by the batch before ``batch_id``."""
-        prev = batch_id - 1
-        text = _read_small(self.spark, self._clock_path(prev)) if prev >= 0 else None
+        """State and clock left by the latest batch before ``batch_id``."""
+        prev = latest_id(self.spark, f"{self.work_dir}/clock", before=batch_id)
+        text = _read_small(self.spark, self._clock_path(prev)) if prev is not None else None
         if text is None:
             return self.spark.createDataFrame([], PARTIAL_SCHEMA), None
         state = self.spark.read.schema(PARTIAL_SCHEMA).parquet(self._state_path(prev))
@@ -204,8 +204,8 @@ class WindowJob:
 
     def flush(self) -> None:
         """Write the windows still open after the last batch (the job is stopping)."""
-        last = self.last_batch
-        if last < 0:
+        last = latest_id(self.spark, f"{self.work_dir}/clock")
+        if last is None:
             return
         state, _ = self._load(last + 1)
         self._emit(windows.finish(state), last, tag="-flush")
