@@ -154,3 +154,17 @@ def test_create_tables_is_idempotent(spark, folder, tmp_path):
     _, again = create_tables(spark, root)
     assert again.read().count() == n
     assert store.read().count() == tables.trades_table(spark, folder).count()
+
+
+def test_live_active_symbols_match_the_batch_counts(spark, folder, topic_dir, tmp_path):
+    from tickwise.plans import ingest as plans
+    from tickwise.streaming import basic
+
+    out, ck = str(tmp_path / "active"), str(tmp_path / "ck")
+    q = basic.start_active_symbols(read_topic_stream(spark, topic_dir, "part-*.parquet"), out, ck, trigger=DRAIN)
+    q.awaitTermination()
+    got = {r["window_start"]: (r["exact_trades"], r["approx_symbols"])
+           for r in basic.read_active_symbols(spark, out).collect()}
+    want = {r["window_start"]: (r["exact_trades"], r["approx_symbols"])
+            for r in plans.approx_active_symbols(spark, folder).collect()}
+    assert got == want

@@ -73,3 +73,44 @@ STREAM_INGEST_COUNTS_SQL = """
 SELECT count(*) AS trade_count, CAST(coalesce(sum(CASE WHEN is_anomaly THEN 1 ELSE 0 END), 0) AS BIGINT) AS anomaly_count
 FROM (""" + _valid_sql() + """)
 """
+
+
+ACTIVE_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, exact_trades bigint, approx_symbols bigint"
+
+
+def start_active_symbols(messages: DataFrame, out_dir: str, checkpoint: str, delay: str = "5 seconds",
+                         rsd: float = 0.01, trigger: dict | None = None):
+    """Live hourly counters: valid trades and approximate distinct symbols per event-time hour.
+
+    A Spark streaming aggregate in update mode: each hour keeps a count and a
+    fixed-size HyperLogLog++ sketch as state, dropped once the event-time
+    watermark (``delay`` behind the newest trade) passes the hour's end. Every
+    batch upserts the hours it changed into ``out_dir`` (one Parquet folder per
+    hour, replaced in place), so the table always holds the latest counts.
+    Times are zone-less; the watermark needs a zoned timestamp, so they are
+    read in UTC for the aggregate and converted back.
+    """
+    trigger = trigger or {"processingTime": "2 seconds"}
+    valid = validate.valid_trades(messages)
+    # Zone-less wall time W -> the instant whose UTC wall time is W, and back below.
+    utc = F.from_utc_timestamp(F.col("timestamp").cast("timestamp"), F.current_timezone())
+    agg = (valid.select(utc.alias("_ts"), "symbol").withWatermark("_ts", delay)
+                .groupBy(F.window("_ts", "1 hour").alias("w"))
+                .agg(F.count(F.lit(1)).alias("exact_trades"),
+                     F.approx_count_distinct("symbol", rsd).alias("approx_symbols")))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        rows = df.select(
+            F.to_utc_timestamp(F.col("w.start"), F.current_timezone()).cast("timestamp_ntz").alias("window_start"),
+            F.to_utc_timestamp(F.col("w.end"), F.current_timezone()).cast("timestamp_ntz").alias("window_end"),
+            "exact_trades", F.col("approx_symbols").cast("long").alias("approx_symbols"))
+        (rows.withColumn("hour", F.date_format("window_start", "yyyyMMddHH"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("hour").parquet(out_dir))
+
+    return (agg.writeStream.outputMode("update").foreachBatch(write)
+               .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def read_active_symbols(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(out_dir).select("window_start", "window_end", "exact_trades", "approx_symbols")
