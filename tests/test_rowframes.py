@@ -26,12 +26,11 @@ def _trades(spark):
 
 def _plain(df):
     w = Window.partitionBy("symbol").orderBy("timestamp", "trade_id")
-    return df.select("*", *[c.alias(n) for n, c in features.feature_columns(w).items()],
-                     F.row_number().over(w).alias("seq"))
+    return df.select("*", *[c.alias(n) for n, c in features.feature_columns(w).items()])
 
 
 def _canon(df):
-    cols = ["trade_id", "seq"] + list(features.feature_columns(Window.orderBy("x")).keys())
+    cols = ["trade_id"] + list(features.feature_columns(Window.orderBy("x")).keys())
     out = {}
     for r in df.select(*cols).collect():
         out[r["trade_id"]] = tuple(None if v is None else round(float(v), 9) for v in r[1:])
@@ -46,9 +45,20 @@ def test_small_chunks_match_whole_key_windows(spark):
         assert got == expected, chunk_rows
 
 
-def test_sequence_numbers_are_dense_per_key(spark):
-    seq, chunks = rowframes.sequence(_trades(spark), chunk_rows=13)
-    per = seq.groupBy("symbol").agg(F.count("*").alias("n"), F.max("seq").alias("m"),
-                                    F.countDistinct("seq").alias("d")).collect()
-    assert all(r["n"] == r["m"] == r["d"] for r in per)
-    assert chunks.groupBy("symbol").count().where("count > 1").count() > 0
+def test_chunks_cover_each_key_without_gaps(spark):
+    placed, chunks = rowframes.chunked(_trades(spark), chunk_rows=13)
+    sizes = {r["symbol"]: r["count"] for r in placed.groupBy("symbol").count().collect()}
+    for sym, rows in _by_symbol(chunks).items():
+        offset = 0
+        for r in rows:
+            assert r["_chunk_offset"] == offset
+            offset += r["_chunk_n"]
+        assert offset == sizes[sym]
+    assert len(_by_symbol(chunks)["HOT"]) > 10
+
+
+def _by_symbol(chunks):
+    out = {}
+    for r in chunks.orderBy("symbol", "_chunk").collect():
+        out.setdefault(r["symbol"], []).append(r)
+    return out

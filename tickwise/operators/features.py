@@ -43,7 +43,7 @@ def feature_columns(w: WindowSpec) -> dict[str, Column]:
 
 
 def with_features(trades: DataFrame, chunk_rows: int = rowframes.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Trades with the raw window features (nulls kept) and ``seq``, skew-safe per symbol."""
+    """Trades with the raw window features (nulls kept), skew-safe per symbol."""
     return rowframes.with_row_frames(trades, feature_columns, LOOKBACK, chunk_rows=chunk_rows)
 
 
