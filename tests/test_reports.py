@@ -49,3 +49,16 @@ def test_report_columns_text(spark):
     assert got["T1"]["price_text"] == "$-1.50" and got["T1"]["volume_text"] == "1,234,567"
     assert got["T1"]["value_text"] == "$-1,851,850.50" and got["T1"]["anomaly_text"] == "No"
     assert got["T2"]["price_text"] == "$1234.50" and got["T2"]["anomaly_text"] == "⚠️ Yes"
+
+
+def test_per_symbol_reports_come_sorted(spark, small):
+    from tickwise.plans import dashboard
+
+    rows = dashboard.symbol_summary(spark, small).collect()
+    keys = [(-r["total_value"], r["symbol"]) for r in rows]
+    assert keys == sorted(keys)
+    counts = dashboard.trade_counts_by_symbol(spark, small).collect()
+    ckeys = [(-r["trade_count"], r["symbol"]) for r in counts]
+    assert ckeys == sorted(ckeys)
+    syms = [r["symbol"] for r in dashboard.distinct_symbols(spark, small).collect()]
+    assert syms == sorted(syms, key=lambda s: s.encode("utf-8"))

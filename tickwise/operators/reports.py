@@ -23,6 +23,16 @@ HIGH_VOLUME_THRESHOLD = 50000
 HIGH_VOLUME_REASON = "High Volume"
 
 
+def per_symbol_sorted(df: DataFrame, *order: Column) -> DataFrame:
+    """Sort a table with one row per symbol in a single task.
+
+    The table is bounded by the number of symbols, not by the trades, so one
+    sorted partition is cheap and saves the sampling pass a range-partitioned
+    global sort would run.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def _flag_count(flag: Column) -> Column:
     """1 for true, 0 for false or null, summed; null over no rows."""
     return F.sum(F.when(flag, 1).otherwise(0)).cast("long")
@@ -98,7 +108,7 @@ def symbol_partials(trades: DataFrame) -> DataFrame:
 
 
 def summary_from_partials(partials: DataFrame) -> DataFrame:
-    return (partials.select(
+    out = (partials.select(
                 "symbol", F.col("trade_count").cast("long").alias("trade_count"),
                 (F.col("price_sum").cast("double") / F.col("trade_count")).alias("avg_price"),
                 F.col("min_price").cast("decimal(10,2)").alias("min_price"),
@@ -106,8 +116,8 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
                 F.col("total_volume").cast("long").alias("total_volume"),
                 F.col("total_value").cast("decimal(25,2)").alias("total_value"),
                 F.col("anomaly_count").cast("long").alias("anomaly_count"),
-                F.col("last_trade").cast("timestamp_ntz").alias("last_trade"))
-            .orderBy(F.col("total_value").desc(), F.col("symbol").asc()))
+                F.col("last_trade").cast("timestamp_ntz").alias("last_trade")))
+    return per_symbol_sorted(out, F.col("total_value").desc(), F.col("symbol").asc())
 
 
 def symbol_summary(trades: DataFrame) -> DataFrame:
@@ -143,7 +153,7 @@ def volume_share(trades: DataFrame) -> DataFrame:
 
 def distinct_symbols(trades: DataFrame) -> DataFrame:
     """Distinct symbols, compared exactly, sorted by code point."""
-    return trades.select("symbol").distinct().orderBy("symbol")
+    return per_symbol_sorted(trades.select("symbol").distinct(), F.col("symbol").asc())
 
 
 def trade_count_total(trades: DataFrame) -> DataFrame:
@@ -151,8 +161,8 @@ def trade_count_total(trades: DataFrame) -> DataFrame:
 
 
 def trade_counts_by_symbol(trades: DataFrame) -> DataFrame:
-    return (trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("trade_count"))
-                  .orderBy(F.col("trade_count").desc(), F.col("symbol").asc()))
+    counts = trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("trade_count"))
+    return per_symbol_sorted(counts, F.col("trade_count").desc(), F.col("symbol").asc())
 
 
 def high_volume_alerts(trades: DataFrame, threshold: int = HIGH_VOLUME_THRESHOLD,
