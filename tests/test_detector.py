@@ -13,6 +13,7 @@ T0 = dt.datetime(2024, 1, 1, 9, 30)
 
 
 def _trades(spark, spec):
+    # Made-up trades for the test: ``spec`` maps a symbol to its number of trades.
     rows = []
     for sym, n in spec.items():
         for i in range(n):

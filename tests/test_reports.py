@@ -12,6 +12,7 @@ def _trades(spark, rows):
 
 
 def _row(tid, ts, sym="A", price="10.00", vol=100, label=False):
+    # A made-up stored trade for the test.
     p = Decimal(price)
     return (tid, ts, sym, p, vol, "BUY", p * vol, label, ts)
 

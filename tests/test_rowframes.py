@@ -11,6 +11,7 @@ from tickwise.operators import features, rowframes
 
 
 def _trades(spark):
+    # Made-up trades for the test, drawn from a seeded generator.
     rng = random.Random(7)
     start = dt.datetime(2024, 1, 1, 9, 30)
     rows = []
