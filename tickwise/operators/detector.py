@@ -16,7 +16,7 @@ from tickwise.operators import features as feats
 from tickwise.operators import iforest
 from tickwise.operators.reports import recent_trades
 from tickwise.schemas import FEATURES
-from tickwise.session import python_stage_partitions
+from tickwise.session import checkpoint_root, python_stage_partitions
 
 MAX_ROWS = 1000
 MIN_ROWS = 20
@@ -106,8 +106,15 @@ def fit_forests(scaled: DataFrame, n_trees: int = N_TREES, contamination: float
 
 def train(trades: DataFrame, max_rows: int = MAX_ROWS, min_rows: int = MIN_ROWS,
           n_trees: int = N_TREES, contamination: float = CONTAMINATION, seed: int = SEED) -> DataFrame:
-    """The model set: one row per modelled symbol with baseline, scaler and forest."""
-    slice_ = training_slice(trades, max_rows, min_rows)
+    """The model set: one row per modelled symbol with baseline, scaler and forest.
+
+    The training slice (at most ``max_rows`` rows per symbol) feeds the
+    baseline, the scaler and the forests; it is materialised once with a
+    reliable checkpoint so the trades are scanned and windowed once, and a
+    lost executor recovers it from the checkpoint rather than the scan.
+    """
+    checkpoint_root(trades.sparkSession)
+    slice_ = training_slice(trades, max_rows, min_rows).checkpoint(eager=True)
     filled = slice_features(slice_)
     scaler = scaler_stats(filled)
     forests = fit_forests(standardise(filled, scaler), n_trees, contamination, seed)
