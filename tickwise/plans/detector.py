@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import detector, reports
-from tickwise.session import job_dir, ship_package
+from tickwise.session import checkpoint_root, job_dir, ship_package
 from tickwise.sources import tables
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,13 @@ def scaled_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scoring_slice(spark: SparkSession, base: str) -> DataFrame:
-    return detector.scoring_slice(_trades(spark, base))
+    """The newest trades to score, materialised once (a bounded top-N) for the steps that reuse it."""
+    return _materialised(detector.scoring_slice(_trades(spark, base)))
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def trades_with_baseline(spark: SparkSession, base: str) -> DataFrame:
@@ -140,7 +146,7 @@ def analyze(spark: SparkSession, trades: DataFrame, store: str, symbol: str | No
     models, ok = load_models(spark, store)
     if not ok:
         log.warning("model store %s is missing; nothing analysed", store)
-    scored = detector.scoring_slice(trades, limit, symbol)
+    scored = _materialised(detector.scoring_slice(trades, limit, symbol))
     for row in detector.unmodelled_symbols(scored, models).collect():
         log.info("skipped %s: no model", row["symbol"])
     detected = detector.detect(scored, models)
