@@ -168,3 +168,18 @@ def test_live_active_symbols_match_the_batch_counts(spark, folder, topic_dir, tm
     want = {r["window_start"]: (r["exact_trades"], r["approx_symbols"])
             for r in plans.approx_active_symbols(spark, folder).collect()}
     assert got == want
+
+
+def test_dropped_count_survives_a_restart(spark, folder, topic_dir, tmp_path):
+    partial_dir = tmp_path / "topic"
+    partial_dir.mkdir()
+    os.link(os.path.join(topic_dir, "part-0.parquet"), partial_dir / "part-0.parquet")
+    work = str(tmp_path / "w")
+    sink = MetricsTable(spark, f"{work}/table")
+    _run(WindowJob(spark, work, sink), spark, str(partial_dir), 1, f"{work}/ck")
+    for i in range(1, 4):
+        os.link(os.path.join(topic_dir, f"part-{i}.parquet"), partial_dir / f"part-{i}.parquet")
+    job = WindowJob(spark, work, sink)
+    _run(job, spark, str(partial_dir), 4, f"{work}/ck")
+    expected = late.classify(validate.valid_trades(tables.messages_table(spark, folder))).where("dropped").count()
+    assert job.dropped == expected

@@ -119,18 +119,23 @@ class WindowJob:
         return f"{self.work_dir}/clock/{batch_id}"
 
     def _load(self, batch_id: int) -> tuple[DataFrame, dt.datetime | None]:
-        """State and clock left by the latest batch before ``batch_id``."""
+        """State and clock left by the latest batch before ``batch_id``; sets ``dropped`` to its total."""
         prev = latest_id(self.spark, f"{self.work_dir}/clock", before=batch_id)
         text = _read_small(self.spark, self._clock_path(prev)) if prev is not None else None
         if text is None:
+            self.dropped = 0
             return self.spark.createDataFrame([], PARTIAL_SCHEMA), None
+        clock_text, _, dropped = text.partition("\t")
+        self.dropped = int(dropped or 0)
         state = self.spark.read.schema(PARTIAL_SCHEMA).parquet(self._state_path(prev))
-        return state, (dt.datetime.fromisoformat(text) if text else None)
+        return state, (dt.datetime.fromisoformat(clock_text) if clock_text else None)
 
     def _save(self, batch_id: int, state: DataFrame, clock: dt.datetime | None) -> None:
-        """Snapshot the open windows, then the clock; the clock file marks the snapshot complete."""
+        """Snapshot the open windows, then the clock and the running count of rows dropped as
+        late; the clock file marks the snapshot complete."""
         state.write.mode("overwrite").parquet(self._state_path(batch_id))
-        _write_small(self.spark, self._clock_path(batch_id), clock.isoformat() if clock else "")
+        _write_small(self.spark, self._clock_path(batch_id),
+                     f"{clock.isoformat() if clock else ''}\t{self.dropped}")
 
     # -- per batch -----------------------------------------------------------
     def _batch_partials(self, c: DataFrame) -> DataFrame:
@@ -208,6 +213,7 @@ class WindowJob:
         if last is None:
             return
         state, _ = self._load(last + 1)
+        self.last_batch = last
         self._emit(windows.finish(state), last, tag="-flush")
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
