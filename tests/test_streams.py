@@ -183,3 +183,19 @@ def test_dropped_count_survives_a_restart(spark, folder, topic_dir, tmp_path):
     _run(job, spark, str(partial_dir), 4, f"{work}/ck")
     expected = late.classify(validate.valid_trades(tables.messages_table(spark, folder))).where("dropped").count()
     assert job.dropped == expected
+
+
+def test_ingest_counters_over_batches_and_replay(spark, folder, topic_dir, tmp_path):
+    from tests.oracle import duck as _duck
+    from tickwise.streaming import basic
+
+    work = str(tmp_path / "ingest")
+    store = TradeStore(spark, [tables.table_path(folder, "trades")], f"{work}/appended")
+    job = IngestJob(spark, store, work)
+    _run(job, spark, topic_dir, 4, f"{work}/ck")
+    # Replaying the last batch must not count it twice.
+    batch = spark.read.parquet(os.path.join(topic_dir, "part-3.parquet"))
+    job.process(batch, 3)
+    got = job.counters().first()
+    want = _duck(folder).execute(basic.STREAM_INGEST_COUNTS_SQL).fetchone()
+    assert (got["trade_count"], got["anomaly_count"]) == tuple(want)

@@ -7,7 +7,9 @@ Each micro-batch (``foreachBatch``) is persisted once and then:
   anti-joined with everything stored before this batch, then appended;
 * per-symbol summary partials of the appended rows are merged into the
   summary state, so the live dashboard summary and headline are kept
-  current without rescanning the store.
+  current without rescanning the store;
+* running counters of valid trades and labelled anomalies are advanced;
+* the group's next positions are recorded, after all writes succeeded.
 
 Every output of batch ``n`` is written to a folder named for ``n`` in
 overwrite mode, and reads for batch ``n`` see only batches before it: a
@@ -28,6 +30,9 @@ SUMMARY_SCHEMA = ("symbol string, trade_count bigint, price_sum decimal(38,2), m
                   "anomaly_count bigint, last_trade timestamp_ntz")
 
 
+COUNTERS_SCHEMA = "trade_count bigint, anomaly_count bigint"
+
+
 def combine_summary(partials: DataFrame) -> DataFrame:
     return (partials.groupBy("symbol")
                     .agg(F.sum("trade_count").cast("long").alias("trade_count"),
@@ -84,11 +89,34 @@ class IngestJob:
             new_rows = self.store.batch_rows(batch_id)
             summary = combine_summary(self._summary_before(batch_id).unionByName(_as_summary_partials(new_rows)))
             summary.write.mode("overwrite").parquet(self._summary_path(batch_id))
+            self._count(valid, batch_id)
             self._commit(batch, batch_id)
             decoded.unpersist()
         finally:
             batch.unpersist()
 
+    def _count(self, valid: DataFrame, batch_id: int) -> None:
+        """Running counters: valid trades (re-sent and already stored ones included) and
+        labelled anomalies among them, carried from the previous batch's snapshot."""
+        now = valid.agg(F.count(F.lit(1)).alias("trade_count"),
+                        F.sum(F.when(F.col("is_anomaly") == F.lit(True), 1).otherwise(0)).cast("long")
+                         .alias("anomaly_count"))
+        prev = latest_id(self.spark, f"{self.work_dir}/counters", before=batch_id)
+        if prev is not None:
+            before = self.spark.read.schema(COUNTERS_SCHEMA).parquet(f"{self.work_dir}/counters/{prev}")
+            now = before.unionByName(now).agg(F.sum("trade_count").cast("long").alias("trade_count"),
+                                              F.sum("anomaly_count").cast("long").alias("anomaly_count"))
+        out = now.select(F.coalesce("trade_count", F.lit(0)).cast("long").alias("trade_count"),
+                         F.coalesce("anomaly_count", F.lit(0)).cast("long").alias("anomaly_count"))
+        out.write.mode("overwrite").parquet(f"{self.work_dir}/counters/{batch_id}")
+
+    def counters(self) -> DataFrame:
+        """The latest running counters (one row)."""
+        last = latest_id(self.spark, f"{self.work_dir}/counters")
+        if last is None:
+            return self.spark.createDataFrame([(0, 0)], COUNTERS_SCHEMA)
+        return self.spark.read.schema(COUNTERS_SCHEMA).parquet(f"{self.work_dir}/counters/{last}")
+
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         """Record the group's next positions, only after the batch's writes succeeded.
 
