@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
     Where the package is installed on every node this only costs one upload.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     import io
     import zipfile
@@ -62,7 +62,7 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         out.close()
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def spread(df):
