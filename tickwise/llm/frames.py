@@ -42,6 +42,12 @@ def small_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if few else table
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``ids``; rows without a doc_id stay."""
+    ids = materialize(ids.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(small_side(ids), "doc_id", "left_anti").select(docs.columns)
+
+
 def utf8(column) -> F.Column:
     """A text column as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.frames import materialize, small_side
+from tickwise.llm.frames import materialize, small_side, without
 from tickwise.session import ship_package
 
 BUCKET_BITS = 16
@@ -160,3 +160,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                              ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(label, "doc_id bigint, lang_pred string, score double")
+
+
+def drop_unidentified(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, lang) without those in no language that their own labels teach."""
+    model = train(docs.select("doc_id", "text", "lang"))
+    return without(docs, predict(docs, model).where(F.col("lang_pred") == UNKNOWN)) if model.languages else docs

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: All ASCII characters but 0-9 and a-z.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from tickwise.llm.words import words_of
+
 #: Rarest words by which a notice is looked up, and how many must stand at its distances.
 ANCHORS, AGREEING = 3, 2
 #: Smallest part of a notice's words that must stand in their places.
@@ -45,11 +45,6 @@ NOTICES = (
 )
 
 
-def words_of(text: Column | str) -> Column:
-    """A text's words in lower case: runs of digits, letters and all characters beyond ASCII."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
-
-
 def document_frequency(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     """In how many documents each word of a fixed vocabulary occurs."""
     held = docs.select(F.explode(F.array_intersect(words_of("text"), F.lit(vocabulary))).alias("word"))

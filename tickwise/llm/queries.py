@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm import archive, bpe, langid, licenses, simhash, sketches, urls
+from tickwise.llm import archive, bpe, decontaminate, langid, licenses, lm, passages, simhash, sketches, urls
 from tickwise.session import job_dir, ship_package
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -109,3 +109,20 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return urls.judge(table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat benchmark passages, with the place and extent of each overlap."""
+    return decontaminate.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds every document; one fold in seven is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", (fold(7) != 2).alias("learned"))
+    return lm.score_texts(docs).select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                       "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that stand in several documents, with the document that has each first."""
+    return passages.repeated_passages(table(spark, folder, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickwise.llm.components import connected_components, merge_labels
-from tickwise.llm.frames import materialize, utf8
+from tickwise.llm.frames import materialize, utf8, without
 from tickwise.session import ship_package
 
 SEED = 42
@@ -123,5 +123,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id."""
-    found = near_duplicates(docs, shingle, radius)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs, shingle, radius).where("doc_id != component_id"))
