@@ -24,7 +24,7 @@ from tickwise.session import ship_package
 
 #: Stands after each text's last word, and before its first one. No word has a line feed in it.
 END = b"\n"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 WORDS, PAIRS = 0, 1
 #: Steps per power of two at which estimates are told apart while the shares are learned.
 FINENESS = 4
@@ -69,6 +69,24 @@ class Block:
         return np.repeat(self.learned, self.length)
 
 
+def _pack(keys: np.ndarray) -> bytes:
+    """Sorted keys as bytes, all highest ones first: these hardly differ, and so compress well."""
+    return keys.view(np.uint8).reshape(-1, 8).T[::-1].tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1)[::-1].T).view("<u8").ravel()
+
+
+def _small(x: np.ndarray) -> bytes:
+    """Counts in the fewest bytes that hold the largest."""
+    return x.astype(np.min_scalar_type(int(x.max()))).tobytes()
+
+
+def _counts_in(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // n}")
+
+
 def _questions(batches, ranges):
     """A row for each key range with keys of a block: the keys, and how often the block's training texts have them."""
     edges = np.array([i * 2 ** 64 // ranges for i in range(1, ranges)], np.uint64)
@@ -77,13 +95,13 @@ def _questions(batches, ranges):
             block = Block(row)
             use = block.learned_tokens()
             for kind, keys, at in ((WORDS, block.word, block.token), (PAIRS, block.pair_key, block.pair)):
-                counts = np.bincount(at[use], minlength=len(keys)).astype("<u4")
+                counts = np.bincount(at[use], minlength=len(keys))
                 cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
                 rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([row["block"]] * len(rows), pa.int64()), pa.array([kind] * len(rows), pa.int32()),
-                    pa.array([i for i, *_ in rows], pa.int32()), pa.array([keys[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for _, a, b in rows], pa.binary())], ["block", "kind", "range", "keys", "counts"])
+                    pa.array([i for i, *_ in rows], pa.int32()), pa.array([_pack(keys[a:b]) for _, a, b in rows], pa.binary()),
+                    pa.array([_small(counts[a:b]) for _, a, b in rows], pa.binary())], ["block", "kind", "range", "keys", "counts"])
 
 
 ANSWER = "block bigint, kind int, range int, n int, totals binary, distinct bigint, occurrences bigint"
@@ -92,11 +110,11 @@ ANSWER = "block bigint, kind int, range int, n int, totals binary, distinct bigi
 def _answers(asked: pa.Table) -> pa.Table:
     """Corpus totals for the keys of all questions in one range; the first row also has the range's own sums."""
     sizes = [len(x.as_py()) // 8 for x in asked["keys"]]
-    keys = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in asked["keys"]])
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in asked["counts"]])
+    keys = np.concatenate([_unpack(x.as_py()) for x in asked["keys"]])
+    counts = np.concatenate([_counts_in(x.as_py(), n) for x, n in zip(asked["counts"], sizes)])
     distinct, at = np.unique(keys, return_inverse=True)
     total = np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.uint64)
-    kept = [part.astype(np.min_scalar_type(part.max())).tobytes() for part in np.split(total[at], np.cumsum(sizes)[:-1])]
+    kept = [_small(part) for part in np.split(total[at], np.cumsum(sizes)[:-1])]
     once = lambda x: pa.array([int(x)] + [0] * (len(sizes) - 1), pa.int64())
     return pa.table({"block": asked["block"], "kind": asked["kind"], "range": asked["range"], "n": pa.array(sizes, pa.int32()),
                      "totals": pa.array(kept, pa.binary()), "distinct": once((total > 0).sum()), "occurrences": once(total.sum())})
@@ -107,7 +125,7 @@ def _counts(row: dict, answers: pa.Table) -> tuple[Block, np.ndarray, np.ndarray
     block = Block(row)
     found: dict[int, list[np.ndarray]] = {WORDS: [], PAIRS: []}
     for x in sorted(answers.select(["kind", "range", "n", "totals"]).to_pylist(), key=lambda x: x["range"]):
-        found[x["kind"]].append(np.frombuffer(x["totals"], f"<u{len(x['totals']) // x['n']}").astype(np.float64))
+        found[x["kind"]].append(_counts_in(x["totals"], x["n"]).astype(np.float64))
     word, pair = np.concatenate(found[WORDS]), np.concatenate(found[PAIRS])
     return block, word[block.token], word[block.context], pair[block.pair]
 
@@ -132,9 +150,10 @@ def _left_out(rows: pa.Table, answers: pa.Table, total: int) -> pa.Table:
     use = block.learned_tokens()
     word, context, pair = word[use] - 1, context[use] - 1, pair[use] - 1
     context = np.maximum(context, 0)
-    kinds, n = np.unique(np.stack([_context_class(context), _steps(_ratio(pair, context)), _steps(word / max(1, total - 1))]),
-                         axis=1, return_counts=True)
-    return pa.table({"context": kinds[0], "pair": kinds[1], "word": kinds[2], "n": n.astype(np.int64)})
+    # All three in one number; estimates have fewer than 1,000 steps.
+    kind = (_context_class(context) * 1000 + 1 - _steps(_ratio(pair, context))) * 1000 + 1 - _steps(word / max(1, total - 1))
+    kind, n = np.unique(kind, return_counts=True)
+    return pa.table({"context": kind // 1_000_000, "pair": 1 - kind // 1000 % 1000, "word": 1 - kind % 1000, "n": n.astype(np.int64)})
 
 
 def learn_shares(kinds: np.ndarray, vocabulary: int) -> np.ndarray:
