@@ -9,8 +9,6 @@ components: the first copy stays.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import regex
@@ -25,8 +23,9 @@ from tickwise.session import ship_package
 SHINGLE, SIMILARITY = 5, 0.8
 #: Words of a paragraph; one starts within every SPREAD places, so any passage of 51 words holds a whole one.
 PARAGRAPH, SPREAD = 20, 32
-#: MinHash bands and the rows of each. Single rows find a pair of similarity 0.8 in 96 of 100 cases, equal ones always.
-BANDS, ROWS = 2, 1
+#: MinHash bands and the rows of each. The 16 shingles of two paragraphs reach 0.8 with 15 in common, a similarity of
+#: 0.88; such a pair meets in a band in 99 of 100 cases, equal ones always.
+BANDS, ROWS = 3, 2
 #: Paragraphs of one band that are compared in one go.
 TILE = 2048
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2 ** 63, PARAGRAPH + BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,36 +52,42 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     return at[(link - np.maximum.accumulate(np.where(chained, 0, link))) % PARAGRAPH == 0]
 
 
-def _paragraphs(batches, with_shingles: bool):
+def minhash_bands(shingles: np.ndarray) -> np.ndarray:
+    """A key for each band of each row of shingles."""
+    least = np.stack([(shingles * m).min(axis=1) for m in MULTIPLIERS[PARAGRAPH:]], axis=1).reshape(-1, BANDS, ROWS)
+    return (least * MULTIPLIERS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+
+
+def _paragraphs(batches):
+    """The paragraphs of each text with their bands; of those at given ``places`` only, if there is such a column,
+    with their shingles instead."""
     width = PARAGRAPH - SHINGLE + 1
     for batch in batches:
-        ids, places, digests, bands, sets = [], [], [], [], []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        wanted = batch.column("places") if "places" in batch.schema.names else None
+        ids, places, digests, hashes = [], [], [], []
+        for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"))):
             words = word_hashes(text.as_py())
             if len(words) < PARAGRAPH:
                 continue
             shingles = shingle_hashes(words, SHINGLE)
-            at = paragraph_starts(shingles[:len(words) - PARAGRAPH + 1])
+            at = wanted[i].values.to_numpy() if wanted else paragraph_starts(shingles[:len(words) - PARAGRAPH + 1])
             digest = (words[at[:, None] + np.arange(PARAGRAPH)] * MULTIPLIERS[:PARAGRAPH]).sum(axis=1, dtype=np.uint64)
             own = shingles[at[:, None] + np.arange(width)]
-            least = [(own * m).min(axis=1) for m in MULTIPLIERS[PARAGRAPH:]]
             ids.append(np.full(len(at), doc_id))
             places.append(at)
             digests.append(digest)
-            bands.append(np.stack([sum((x * MULTIPLIERS[i] for i, x in enumerate(least[b * ROWS:(b + 1) * ROWS])), np.uint64(b))
-                                   for b in range(BANDS)], axis=1))
-            sets.append(own)
+            hashes.append(own if wanted else minhash_bands(own))
         if ids:
             listed = lambda x: pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], np.int32), x.ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(places), pa.int32()),
-                 pa.array(np.concatenate(digests).view(np.int64)), listed(np.concatenate(sets if with_shingles else bands))],
+                 pa.array(np.concatenate(digests).view(np.int64)), listed(np.concatenate(hashes))],
                 ["doc_id", "at", "digest", "hashes"])
 
 
-def _paragraphs_of(docs: DataFrame, with_shingles: bool = False) -> DataFrame:
-    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(
-        partial(_paragraphs, with_shingles=with_shingles), "doc_id bigint, at int, digest bigint, hashes array<bigint>")
+def _paragraphs_of(docs: DataFrame, *places: str) -> DataFrame:
+    return docs.select("doc_id", utf8("text").alias("text"), *places).mapInArrow(
+        _paragraphs, "doc_id bigint, at int, digest bigint, hashes array<bigint>")
 
 
 def _similar(batches):
@@ -108,11 +113,10 @@ def _similar(batches):
 
 def _similar_links(docs: DataFrame, colliding: DataFrame) -> DataFrame:
     """Links (a, b) between similar paragraphs, by digest, among the (band, digest, doc_id, at) that collide."""
-    homes = materialize(colliding.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("home"))
-                        .select("digest", "home.doc_id", "home.at"), "paragraph-homes")
-    sources = materialize(homes.select("doc_id").distinct(), "paragraph-sources")
-    again = _paragraphs_of(docs.join(small_side(sources), "doc_id", "left_semi"), with_shingles=True)
-    sets = again.join(homes, ["doc_id", "at", "digest"]).dropDuplicates(["digest"]).select("digest", F.col("hashes").alias("shingles"))
+    homes = colliding.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("home"))
+    homes = materialize(homes.groupBy("home.doc_id").agg(F.collect_set("home.at").alias("places")), "paragraph-homes")
+    sources = docs.select("doc_id", "text").join(small_side(homes.select("doc_id")), "doc_id", "left_semi").join(homes, "doc_id")
+    sets = _paragraphs_of(sources, "places").dropDuplicates(["digest"]).select("digest", F.col("hashes").alias("shingles"))
     members = colliding.select("band", "digest").distinct()
     tiles = members.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     # Each pair of a large band's tiles is compared; a band that fits one tile has a single pair.
@@ -141,7 +145,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (banded.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high"),
                                          F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first != last").select("band", (F.col("low") != F.col("high")).alias("differ")))
-    colliding = materialize(banded.join(small_side(materialize(shared, "paragraph-bands")), "band"), "paragraph-collisions")
+    colliding = materialize(banded.join(materialize(shared, "paragraph-bands"), "band"), "paragraph-collisions")
     classes = connected_components(_similar_links(docs, colliding.where("differ")))
 
     named = (colliding.select("doc_id", "at", "digest").distinct().join(classes, F.col("digest") == F.col("node"), "left")
@@ -149,7 +153,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     named = materialize(named, "paragraph-classes")
     spread = (named.groupBy("component").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
               .where("first.doc_id != last").select("component", "first"))
-    copies = named.join(spread, "component").select(
+    copies = named.join(small_side(materialize(spread, "paragraph-spread")), "component").select(
         "doc_id", "at", F.col("first.doc_id").alias("first_doc_id"),
         F.struct("doc_id", "at").eqNullSafe(F.col("first")).alias("is_first"))
     kind = ["doc_id", "first_doc_id", "is_first"]
