@@ -26,11 +26,12 @@ def body_text(value: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """VARIANT of the body when it is exactly one JSON object, else null."""
-    # A JSON value that starts with '{' and parses is an object; the closing
-    # brace check rejects trailing text after it.
-    trimmed = F.trim(text)
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(text))
+    # The parser stops after the first complete value. Inside an array with an
+    # end mark, text after the object either breaks the array or moves the mark.
+    starts_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    listed = F.when(starts_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]'))))
+    only = (F.try_variant_get(listed, "$[1]", "string") == "#end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def cents(price: Column) -> Column:
+    """A price in whole cents."""
+    return (price * 100).cast("bigint")
+
+
+def from_cents(mean: Column) -> Column:
+    """A mean of whole cents as a price. Equal prices have exactly themselves as mean."""
+    return mean / 100
+
+
 def mean_price(price_sum: Column, count: Column) -> Column:
     """Unweighted mean price, sum over count rounded half up to cents.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.money import cents, from_cents
 from tickwise.operators import features as feats
 from tickwise.operators import iforest
 from tickwise.operators.reports import recent_trades
@@ -52,7 +53,7 @@ def baseline_stats(slice_: DataFrame) -> DataFrame:
     volume = F.col("volume").cast("double")
     return slice_.groupBy("symbol").agg(
         F.count(F.lit(1)).cast("int").alias("n_train"),
-        F.avg(price).alias("price_mean"), F.coalesce(F.stddev_samp(price), F.lit(0.0)).alias("price_std"),
+        from_cents(F.sum(cents(F.col("price"))) / F.count("price")).alias("price_mean"), F.coalesce(F.stddev_samp(price), F.lit(0.0)).alias("price_std"),
         F.avg(volume).alias("volume_mean"), F.coalesce(F.stddev_samp(volume), F.lit(0.0)).alias("volume_std"))
 
 
@@ -247,7 +248,7 @@ FROM (
 
 BASELINE_STATS_SQL = """
 SELECT symbol, CAST(count(*) AS INTEGER) AS n_train,
-       avg(CAST(price AS DOUBLE)) AS price_mean, coalesce(stddev_samp(CAST(price AS DOUBLE)), 0) AS price_std,
+       CAST(sum(CAST(price * 100 AS BIGINT)) AS DOUBLE) / count(price) / 100 AS price_mean, coalesce(stddev_samp(CAST(price AS DOUBLE)), 0) AS price_std,
        avg(CAST(volume AS DOUBLE)) AS volume_mean, coalesce(stddev_samp(CAST(volume AS DOUBLE)), 0) AS volume_std
 FROM (""" + TRAINING_SLICE_SQL + """) GROUP BY symbol
 """

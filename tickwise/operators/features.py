@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickwise.functions.money import cents, from_cents
 from tickwise.operators import rowframes
 from tickwise.schemas import FEATURES
 
@@ -29,14 +30,15 @@ def feature_columns(w: WindowSpec) -> dict[str, Column]:
     last10 = w.rowsBetween(-9, 0)
     last5 = w.rowsBetween(-4, 0)
     volume_ma = F.avg(volume).over(last10)
-    price_ma_10 = F.avg(price).over(last10)
+    mean_price = lambda rows: from_cents(F.sum(cents(F.col("price"))).over(rows) / F.count("price").over(rows))
+    price_ma_10 = mean_price(last10)
     return {
         "price_change": change(price, w),
         "price_volatility": F.stddev_samp(price).over(last10),
         "volume_change": change(volume, w),
         "volume_ma": volume_ma,
         "volume_ratio": F.try_divide(volume, volume_ma),
-        "price_ma_5": F.avg(price).over(last5),
+        "price_ma_5": mean_price(last5),
         "price_ma_10": price_ma_10,
         "price_deviation_from_ma": F.try_divide(price - price_ma_10, price_ma_10),
     }
@@ -74,8 +76,8 @@ WITH t AS (
     stddev_samp(p) OVER (o ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS price_volatility,
     CASE WHEN lag(v) OVER o = 0 THEN NULL ELSE v / lag(v) OVER o - 1 END AS volume_change,
     avg(v) OVER (o ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS volume_ma,
-    avg(p) OVER (o ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS price_ma_5,
-    avg(p) OVER (o ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS price_ma_10
+    CAST(sum(CAST(round(p * 100) AS BIGINT)) OVER (o ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS DOUBLE) / count(p) OVER (o ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) / 100 AS price_ma_5,
+    CAST(sum(CAST(round(p * 100) AS BIGINT)) OVER (o ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS DOUBLE) / count(p) OVER (o ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) / 100 AS price_ma_10
   FROM t WINDOW o AS (PARTITION BY symbol ORDER BY "timestamp", trade_id)
 )
 SELECT trade_id, symbol, p AS price, v AS volume, tv AS total_value, price_change, price_volatility,

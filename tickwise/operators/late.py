@@ -59,11 +59,16 @@ def with_running_max(valid: DataFrame, block_seconds: int = 10, seed_max: Column
 
 def classify(valid: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
              window_seconds: int = WINDOW_SECONDS, block_seconds: int = 10,
-             seed_max: Column | None = None) -> DataFrame:
-    """Each valid row with its own window, ``dropped`` flag and folded ``effective_start``."""
+             seed_max: Column | None = None, slide_seconds: int | None = None) -> DataFrame:
+    """Each valid row with its own window, ``dropped`` flag and folded ``effective_start``.
+
+    A row is dropped when the last window that holds it has closed; with
+    ``slide_seconds`` that is the last of its sliding windows.
+    """
     rm = with_running_max(valid, block_seconds, seed_max)
     own = _floor(F.col("timestamp"), window_seconds)
-    own_end = own + F.make_dt_interval(secs=F.lit(window_seconds))
+    last_start = _floor(F.col("timestamp"), slide_seconds) if slide_seconds else own
+    own_end = last_start + F.make_dt_interval(secs=F.lit(window_seconds))
     watermark = F.col("prior_max") - F.make_dt_interval(secs=F.lit(delay_seconds))
     return (rm.withColumn("own_start", own)
               .withColumn("dropped", F.coalesce(own_end <= watermark, F.lit(False)))

@@ -1,29 +1,21 @@
 """Consumer positions: lag per committed offset, and resuming from commits.
 
 The commits table has one row per (group, topic, partition), so its size is
-bounded by the topic layout, not by the data. It is broadcast only after that
-bound is checked; beyond it the plan falls back to a shuffled join.
+bounded by the topic layout, not by the data.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest commits table sent to every task as a broadcast.
-MAX_BROADCAST_COMMITS = 200_000
-
-
-def _maybe_broadcast(commits: DataFrame, limit: int = MAX_BROADCAST_COMMITS) -> DataFrame:
-    n = commits.limit(limit + 1).count()
-    return F.broadcast(commits) if n <= limit else commits
-
-
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per commit: the partition's end offset and the messages at or after the commit."""
     positions = messages.select("topic", "partition", "offset")
     ends = positions.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    c = _maybe_broadcast(commits.select("group_id", "topic", "partition", "committed_offset"))
+    c = commits.select("group_id", "topic", "partition", "committed_offset")
     behind = (positions.join(c, ["topic", "partition"])
                        .where(F.col("offset") >= F.col("committed_offset"))
                        .groupBy("group_id", "topic", "partition")
@@ -41,26 +33,35 @@ def resume_from_commits(messages: DataFrame, commits: DataFrame, group_id: str)
     Partitions the group committed are read from the committed offset on;
     partitions without a commit start at the latest position and add nothing.
     """
-    c = _maybe_broadcast(commits.where(F.col("group_id") == group_id)
-                                .select("topic", "partition", "committed_offset"))
+    c = commits.where(F.col("group_id") == group_id).select("topic", "partition", "committed_offset")
     return (messages.join(c, ["topic", "partition"])
                     .where(F.col("offset") >= F.col("committed_offset"))
                     .select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
-def starting_offsets(commits: DataFrame, group_id: str) -> str:
-    """Kafka ``startingOffsets`` JSON for the group's committed positions.
+def next_commits(read: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
+    """The group's positions after a run that read the messages ``read``: behind the last one of each partition.
 
-    Uncommitted partitions are given -1 (latest). The commits of one group are
-    one row per partition, so collecting them is bounded by the topic layout.
+    Partitions that gave nothing keep their position.
     """
-    import json
+    ends = read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    return (commits.where(F.col("group_id") == group_id).join(ends, ["topic", "partition"], "left")
+                   .select("group_id", "topic", "partition",
+                           F.greatest("committed_offset", "end").alias("committed_offset")))
+
 
-    rows = (commits.where(F.col("group_id") == group_id)
-                   .select("topic", "partition", "committed_offset").collect())
-    spec: dict[str, dict[str, int]] = {}
+def starting_offsets(commits: DataFrame, group_id: str, partitions: dict[str, int]) -> str:
+    """Kafka ``startingOffsets`` JSON for the group, over all partitions of the topics it reads.
+
+    ``partitions`` gives each topic's number of partitions; those without a
+    commit are given -1 (latest). The commits of one group are one row per
+    partition, so collecting them is bounded by the topic layout.
+    """
+    rows = commits.where(F.col("group_id") == group_id).select("topic", "partition", "committed_offset").collect()
+    spec = {topic: {str(i): -1 for i in range(n)} for topic, n in partitions.items()}
     for r in rows:
-        spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["committed_offset"])
+        if r["topic"] in spec:
+            spec[r["topic"]][str(r["partition"])] = int(r["committed_offset"])
     return json.dumps(spec)
 
 

@@ -24,13 +24,12 @@ HIGH_VOLUME_REASON = "High Volume"
 
 
 def per_symbol_sorted(df: DataFrame, *order: Column) -> DataFrame:
-    """Sort a table with one row per symbol in a single task.
+    """Sort a finished table with one row per symbol in a single task.
 
-    The table is bounded by the number of symbols, not by the trades, so one
-    sorted partition is cheap and saves the sampling pass a range-partitioned
-    global sort would run.
+    The aggregate before it stays parallel; only its rows, bounded by the
+    number of symbols, move to the sorting task.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def _flag_count(flag: Column) -> Column:

@@ -96,7 +96,7 @@ DECODE_TRADES_SQL = r"""
 WITH m AS (
   SELECT partition, "offset", value, "timestamp" AS arrived_at, try(decode(value)) AS txt FROM trade_messages
 ), p AS (
-  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND ltrim(txt) LIKE '{%' AND rtrim(txt) LIKE '%}'
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND ltrim(txt, ' ' || chr(9) || chr(10) || chr(13)) LIKE '{%'
                  THEN CAST(txt AS JSON) END AS j
   FROM m
 ), f AS (

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import ingest, positions, reports, upsert, validate, windows
-from tickwise.session import spread
-from tickwise.sources import tables
+from tickwise.operators import ingest, positions, upsert, validate, windows
+from tickwise.session import job_dir
+from tickwise.sources import tables, topic
+from tickwise.streaming.tables import MetricsTable
 
 
 def decode_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -18,8 +19,7 @@ def decode_trades(spark: SparkSession, base: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    """The message table, spread over the cluster's cores when it has few splits."""
-    return spread(tables.messages_table(spark, base))
+    return tables.messages_table(spark, base)
 
 
 def validate_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -43,8 +43,13 @@ def duplicate_trade_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_resume_from_commits(spark: SparkSession, base: str, group_id: str = "trade-ingest") -> DataFrame:
-    return positions.resume_from_commits(tables.messages_table(spark, base),
-                                         tables.commits_table(spark, base), group_id)
+    """The messages a restarted consumer reads; its new positions are committed once they are written."""
+    work, commits = job_dir(spark, "resume"), tables.commits_table(spark, base)
+    resumed = positions.resume_from_commits(tables.messages_table(spark, base), commits, group_id)
+    resumed.write.parquet(f"{work}/messages")
+    written = spark.read.schema(resumed.schema).parquet(f"{work}/messages")
+    positions.next_commits(written, commits, group_id).write.parquet(f"{work}/commits")
+    return written
 
 
 def streamed_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -53,8 +58,10 @@ def streamed_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metrics_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The stored metrics with freshly computed one-minute metrics merged in (not written)."""
-    return upsert.merge_metrics(tables.metrics_table(spark, base), streamed_metrics(spark, base))
+    """Merge freshly computed one-minute metrics into a copy of the stored metrics table and return it."""
+    stored = MetricsTable(spark, f"{job_dir(spark, 'metrics-upsert')}/table", tables.table_path(base, "stock_metrics"))
+    stored.upsert(streamed_metrics(spark, base))
+    return stored.read()
 
 
 def metrics_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -65,18 +72,7 @@ def approx_active_symbols(spark: SparkSession, base: str) -> DataFrame:
     return windows.hourly_active_symbols(validate_trades(spark, base))
 
 
-def volume_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """High-volume alerts of every valid message, identified by partition and offset."""
-    return reports.high_volume_alerts(validate_trades(spark, base), keep=["partition", "offset"])
-
-
 def publish_trades(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Encode every stored trade as a keyed JSON message and publish it to a folder sink."""
-    from tickwise.session import job_dir
-    from tickwise.sources import topic
     folder = folder or f"{job_dir(spark, 'publish')}/messages"
     return topic.publish_to_folder(topic.encode_trades(tables.trades_table(spark, base)), folder)
-
-
-def stream_source_batch(spark: SparkSession, base: str) -> DataFrame:
-    return tables.messages_table(spark, base).select("key", "value", "topic", "partition", "offset", "timestamp")

@@ -7,10 +7,15 @@ a stream would have decided row by row.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import late
 from tickwise.plans.ingest import validate_trades
+from tickwise.session import checkpoint_root
+
+log = logging.getLogger(__name__)
 
 
 def classified_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -18,7 +23,11 @@ def classified_trades(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_drop_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return late.drop_metrics(classified_trades(spark, base))
+    """Metrics without late rows; how many were dropped goes to the log."""
+    checkpoint_root(spark)
+    classified = classified_trades(spark, base).checkpoint()
+    log.info("%d trades dropped as late", late.dropped_total(classified).first()[0] or 0)
+    return late.drop_metrics(classified)
 
 
 def late_fold_metrics(spark: SparkSession, base: str) -> DataFrame:

@@ -8,13 +8,14 @@ forms use the same jobs with a processing-time trigger (every 2 s by default).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.session import job_dir
 from tickwise.sources import tables
 from tickwise.sources.topic import read_topic_stream
 from tickwise.streaming import basic
 from tickwise.streaming.ingest import IngestJob
-from tickwise.streaming.tables import MetricsTable, TradeStore
+from tickwise.streaming.tables import MetricsTable, TradeStore, exists
 from tickwise.streaming.windows import WindowJob
 
 DRAIN = {"availableNow": True}
@@ -22,7 +23,9 @@ DRAIN = {"availableNow": True}
 
 def message_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream: the folder's message files, read with the declared schema."""
-    return read_topic_stream(spark, base, "trade_messages.parquet", max_files_per_trigger)
+    # The bracket makes the path a pattern for exactly this name, which a stream reads whether
+    # the table is one file or a folder of files.
+    return read_topic_stream(spark, f"{base}/trade_messages.parque[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def _wait(query) -> None:
@@ -46,6 +49,8 @@ def volume_alert_stream(spark: SparkSession, base: str) -> DataFrame:
 def stream_ingest_counts(spark: SparkSession, base: str) -> DataFrame:
     work = job_dir(spark, "counters")
     _wait(basic.start_counters(message_stream(spark, base), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    if not exists(spark, f"{work}/out"):  # nothing has arrived yet
+        return spark.range(1).select(F.lit(0).cast("bigint").alias("trade_count"), F.lit(0).cast("bigint").alias("anomaly_count"))
     return spark.read.schema("trade_count bigint, anomaly_count bigint").parquet(f"{work}/out")
 
 

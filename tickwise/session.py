@@ -65,19 +65,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def spread(df):
-    """Spread a batch input read as fewer partitions than the cluster has cores.
-
-    A small topic dump or table can arrive as one or two file splits; a
-    round-robin repartition then lets the row-local decode use every core.
-    Inputs that already have enough splits (the large case) are returned as is.
-    """
-    if df.isStreaming:
-        return df
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
-
-
 def python_stage_partitions(spark: SparkSession) -> int:
     """Partition count for a CPU-heavy grouped Pandas UDF stage.
 

@@ -30,7 +30,7 @@ from tickwise.sources.tables import read_metrics, read_trades
 _DATED = T.StructType(schemas.STORED_METRICS_SCHEMA.fields + [T.StructField("window_date", T.DateType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,7 +65,7 @@ class TradeStore:
         self.append_dir = append_dir.rstrip("/")
 
     def _appended(self) -> DataFrame | None:
-        if not _exists(self.spark, self.append_dir):
+        if not exists(self.spark, self.append_dir):
             return None
         schema = T.StructType(schemas.STORED_TRADE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
         return self.spark.read.schema(schema).parquet(self.append_dir)
@@ -100,7 +100,7 @@ class MetricsTable:
 
     def ensure(self) -> None:
         """Create the table, seeded from the base table when one is given."""
-        if _exists(self.spark, self.location):
+        if exists(self.spark, self.location):
             return
         if self.base is not None:
             seed = read_metrics(self.spark, self.base)
@@ -121,7 +121,7 @@ class MetricsTable:
         self.ensure()
         touched = new_rows.select(F.to_date("window_start").alias("window_date")).distinct()
         current = (self.spark.read.schema(_DATED).parquet(self.location)
-                       .join(F.broadcast(touched), "window_date", "left_semi").select(*STORED_COLUMNS))
+                       .join(touched, "window_date", "left_semi").select(*STORED_COLUMNS))
         merged = merge_metrics(current, new_rows)
         # The merge reads the partitions it replaces: materialise it first.
         checkpoint_root(self.spark)

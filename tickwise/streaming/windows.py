@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import late, validate, windows
-from tickwise.session import spread
-from tickwise.streaming.tables import MetricsTable, _exists, latest_id
+from tickwise.streaming.tables import MetricsTable, exists, latest_id
 
 PARTIAL_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, symbol string, "
                   "price_sum decimal(20,2), n bigint, min_price decimal(10,2), max_price decimal(10,2), "
@@ -166,11 +165,11 @@ class WindowJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body."""
-        batch = spread(batch).persist()
+        batch = batch.persist()
         try:
             state, clock = self._load(batch_id)
             classified = late.classify(validate.valid_trades(batch), self.delay, self.size,
-                                       seed_max=_ntz(clock)).persist()
+                                       seed_max=_ntz(clock), slide_seconds=self.slide).persist()
             stats = classified.agg(F.sum(F.col("dropped").cast("long")).alias("dropped"),
                                    F.max("timestamp").alias("batch_max")).first()
             if self.policy == "drop":
@@ -203,7 +202,7 @@ class WindowJob:
 
     def emitted(self) -> DataFrame:
         """Every row this job has emitted, across batches (later emissions of a key win in the sink)."""
-        if not _exists(self.spark, f"{self.work_dir}/emitted"):
+        if not exists(self.spark, f"{self.work_dir}/emitted"):
             return self.spark.createDataFrame([], windows.METRICS_SCHEMA)
         return self.spark.read.schema(windows.METRICS_SCHEMA).parquet(f"{self.work_dir}/emitted/*")
 
