@@ -27,11 +27,11 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked node with the smallest node that its links reach.
+    """Linked nodes with the smallest node that its links reach.
 
     ``links`` has two bigint columns; direction, repeats, self-links and nulls
-    don't matter. Returns (node, component) for every node with a link to
-    another one. Each round hangs every node on the smallest neighbour it knows
+    don't matter. Returns (node, component) for every linked node but the
+    smallest of each component. Each round hangs every node on the smallest neighbour it knows
     of, until only stars are left; no node's neighbours are ever gathered.
     """
     a, b = links.columns
