@@ -25,7 +25,7 @@ from tickwise.session import ship_package
 #: Splits a text into words before merging; merges never cross a word's ends.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose words are encoded together.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 5 << 20
 NEVER = np.iinfo(np.int32).max
 
 

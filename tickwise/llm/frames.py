@@ -16,7 +16,7 @@ BROADCAST_ROWS = 1_000_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(df: DataFrame, job: str, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Cuts the lineage, so a lost executor costs at most the running stage, and
@@ -27,7 +27,7 @@ def materialize(df: DataFrame, job: str, partition_by: str | None = None) -> Dat
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path, partitionBy=partition_by)
+        df.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import archive, bpe, decontaminate, langid, licenses, lm, passages, simhash, sketches, urls
+from tickwise.llm.frames import materialize
 from tickwise.session import job_dir, ship_package
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -69,7 +70,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's token ids, and of the text decoded from them."""
     ranks = bpe.ship_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    # Written in between, so that a task has one Python worker at a time.
+    encoded = materialize(bpe.encode(table(spark, folder, "documents"), ranks), "encoded-documents")
+    decoded = bpe.decode(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
