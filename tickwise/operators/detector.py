@@ -230,6 +230,14 @@ def unmodelled_symbols(scored: DataFrame, modelled: DataFrame) -> DataFrame:
     return scored.select("symbol").distinct().join(modelled.select("symbol"), "symbol", "left_anti")
 
 
+def skipped_symbols(trades: DataFrame, scored: DataFrame, modelled: DataFrame) -> DataFrame:
+    """Symbols without a model: how many of their trades go unscored, in all and among the ``scored`` ones."""
+    newest = scored.groupBy("symbol").agg(F.count(F.lit(1)).alias("newest_skipped"))
+    return (trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("skipped_trades"))
+                  .join(modelled.select("symbol"), "symbol", "left_anti").join(newest, "symbol", "left")
+                  .select("symbol", "skipped_trades", F.coalesce("newest_skipped", F.lit(0)).cast("bigint").alias("newest_skipped")))
+
+
 MODEL_STORE_SCHEMA = (
     "symbol string, n_train int, contamination double, price_mean double, price_std double, "
     "volume_mean double, volume_std double, feature_mean array<double>, feature_scale array<double>, "
@@ -291,6 +299,13 @@ WHERE symbol NOT IN (SELECT symbol FROM (""" + TRAINING_SLICE_SQL + """))
 """
 
 
+SKIPPED_SYMBOLS_SQL = """
+SELECT symbol, count(*) AS skipped_trades,
+       count(*) FILTER (trade_id IN (SELECT trade_id FROM (""" + SCORING_SLICE_SQL + """))) AS newest_skipped
+FROM trades WHERE symbol NOT IN (SELECT symbol FROM (""" + TRAINING_SLICE_SQL + """)) GROUP BY symbol
+"""
+
+
 def _scaled_sql() -> str:
     from tickwise.operators.features import FEATURES_SQL, filled_features_sql
 

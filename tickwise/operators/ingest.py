@@ -34,17 +34,19 @@ def stored_matches(stored_ids: DataFrame, ids: DataFrame) -> DataFrame:
     return stored_ids.select("trade_id").join(ids.select("trade_id").distinct(), "trade_id", "left_semi")
 
 
-def new_trades(valid: DataFrame, stored_ids: DataFrame, created_at=None, small_input: bool = False) -> DataFrame:
+def new_trades(valid: DataFrame, stored_ids: DataFrame, created_at=None, small_input: bool = False,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid trades to append: not stored yet, first arrival wins, stamped with the write time.
 
     ``small_input`` (a micro-batch against a large store) first finds the few
     stored ids among the incoming ones with a broadcastable semi-join; for a
-    whole-table replay a single shuffled anti-join is cheaper.
+    whole-table replay a single shuffled anti-join is cheaper. ``keep`` names
+    further columns of ``valid`` to carry along.
     """
     created_at = F.localtimestamp() if created_at is None else created_at
     known = stored_matches(stored_ids, valid) if small_input else stored_ids.select("trade_id")
     fresh = valid.join(known, "trade_id", "left_anti")
-    return first_arrivals(fresh).select(*TRADE_FIELDS, created_at.cast("timestamp_ntz").alias("created_at"))
+    return first_arrivals(fresh).select(*TRADE_FIELDS, created_at.cast("timestamp_ntz").alias("created_at"), *keep)
 
 
 def duplicate_ids(valid: DataFrame, stored: DataFrame) -> DataFrame:

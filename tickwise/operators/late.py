@@ -85,6 +85,15 @@ def fold_metrics(classified: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     return windows.metrics_by_start(classified, "effective_start", window_seconds)
 
 
+def repaired_metrics(classified: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Full metrics of the windows that lost late rows, those rows included, and how many each had lost."""
+    lost = (classified.where("dropped").groupBy(F.col("own_start").alias("window_start"), "symbol")
+                      .agg(F.count(F.lit(1)).alias("late_count")))
+    return windows.window_metrics(classified, f"{window_seconds} seconds").join(lost, ["window_start", "symbol"]).select(
+        "window_start", "window_end", "symbol", "avg_price", "min_price", "max_price", "total_volume", "trade_count",
+        "total_value", "late_count")
+
+
 def late_counts(classified: DataFrame) -> DataFrame:
     """Per source partition: valid rows, rows dropped, rows folded into a later window."""
     return (classified.groupBy("partition")
@@ -133,3 +142,10 @@ SELECT partition, count(*) AS valid_rows, CAST(sum(CAST(dropped AS INTEGER)) AS
        CAST(sum(CAST(effective_start <> own_start AS INTEGER)) AS BIGINT) AS folded_rows
 FROM ({classified}) GROUP BY partition
 """
+
+REPAIRED_METRICS_SQL = """
+SELECT m.*, late_count
+FROM ({metrics}) m
+JOIN (SELECT own_start AS window_start, symbol, count(*) AS late_count FROM ({classified}) WHERE dropped GROUP BY ALL)
+USING (window_start, symbol)
+"""

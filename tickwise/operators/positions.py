@@ -11,6 +11,9 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.operators.validate import VALID_TRADES_SQL
+
+
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per commit: the partition's end offset and the messages at or after the commit."""
     positions = messages.select("topic", "partition", "offset")
@@ -39,6 +42,17 @@ def resume_from_commits(messages: DataFrame, commits: DataFrame, group_id: str)
                     .select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
+def start_positions(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
+    """Every partition that has messages or a commit of the group: where a restarted consumer begins and the log ends.
+
+    ``start_offset`` is null where the group has committed nothing; the consumer begins there at the end.
+    """
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    own = (commits.where(F.col("group_id") == group_id)
+                  .select("topic", "partition", F.col("committed_offset").alias("start_offset")))
+    return ends.join(own, ["topic", "partition"], "full")
+
+
 def next_commits(read: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """The group's positions after a run that read the messages ``read``: behind the last one of each partition.
 
@@ -79,3 +93,27 @@ FROM trade_messages m JOIN offset_commits c
   ON c.group_id = 'trade-ingest' AND c.topic = m.topic AND c.partition = m.partition
 WHERE m."offset" >= c.committed_offset
 """
+
+RESUMED_RUN_SQL = """
+WITH own AS (
+  SELECT topic, partition, committed_offset AS start_offset FROM offset_commits WHERE group_id = 'trade-ingest'
+), r AS (
+  SELECT m.topic, m.partition, m."offset", m."timestamp" AS arrived_at
+  FROM trade_messages m JOIN own USING (topic, partition) WHERE m."offset" >= start_offset
+), v AS (
+  SELECT r.*, t.trade_id FROM r JOIN (""" + VALID_TRADES_SQL + """) t USING (partition, "offset")
+), s AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY arrived_at, partition, "offset") AS copy
+  FROM v WHERE trade_id NOT IN (SELECT trade_id FROM trades)
+), p AS (
+  SELECT topic, partition, start_offset, end_offset
+  FROM (SELECT topic, partition, max("offset") + 1 AS end_offset FROM trade_messages GROUP BY ALL)
+  FULL JOIN own USING (topic, partition)
+)
+SELECT topic, partition, start_offset,
+       (SELECT count(*) FROM r WHERE r.topic = p.topic AND r.partition = p.partition) AS read_messages,
+       (SELECT count(*) FROM v WHERE v.topic = p.topic AND v.partition = p.partition) AS valid_messages,
+       (SELECT count(*) FROM s WHERE copy = 1 AND s.topic = p.topic AND s.partition = p.partition) AS stored_trades,
+       greatest(start_offset, end_offset) AS next_offset
+FROM p
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import detector, reports
 from tickwise.session import checkpoint_root, job_dir, ship_package
@@ -110,6 +111,27 @@ def stored_models(spark: SparkSession, base: str) -> DataFrame:
     return models
 
 
+def model_store_missing(spark: SparkSession, base: str) -> DataFrame:
+    """What loading the model set reports where none was saved, and where training has saved one."""
+    saved = job_dir(spark, "models")
+    save_models(trained_models(spark, base), saved)
+    return model_store_report(spark, "empty", job_dir(spark, "no-models")).unionByName(model_store_report(spark, "saved", saved))
+
+
+def model_store_report(spark: SparkSession, location: str, path: str) -> DataFrame:
+    """One row: whether ``path`` holds a model set, how many models, and the failure if it holds none."""
+    models, loaded = load_models(spark, path)
+    failure = None if loaded else f"no model set at {path}"
+    return models.agg(F.count(F.lit(1)).alias("model_count")).select(
+        F.lit(location).alias("location"), F.lit(loaded).alias("loaded"), "model_count",
+        F.lit(failure).cast("string").alias("failure"))
+
+
+def analyze_skipped_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """The symbols an analyse run cannot score for lack of a model, and their trades."""
+    return detector.skipped_symbols(_trades(spark, base), scoring_slice(spark, base), stored_models(spark, base))
+
+
 def iforest_score(spark: SparkSession, base: str) -> DataFrame:
     ship_package(spark)
     return detector.forest_scores(scoring_slice(spark, base), stored_models(spark, base))

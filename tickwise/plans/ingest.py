@@ -7,11 +7,12 @@ here they run over the whole replayable message table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, positions, upsert, validate, windows
-from tickwise.session import job_dir
+from tickwise.session import checkpoint_root, job_dir
 from tickwise.sources import tables, topic
-from tickwise.streaming.tables import MetricsTable
+from tickwise.streaming.tables import MetricsTable, TradeStore
 
 
 def decode_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -52,6 +53,41 @@ def ingest_resume_from_commits(spark: SparkSession, base: str, group_id: str = "
     return written
 
 
+def resume_ingest(log: DataFrame, commits: DataFrame, store: TradeStore, work: str, group_id: str = "trade-ingest") -> DataFrame:
+    """One run of the ingest consumer from its committed positions to the end of ``log``; returns what each partition gave.
+
+    Rejected messages go to ``work``/rejects and new trades to the store; only then are
+    the positions written, to ``work``/positions. A run that ends before that is run again
+    from the old positions and finds the trades that it had stored in the store.
+    """
+    spark = log.sparkSession
+    checkpoint_root(spark)
+    read = validate.with_reason(positions.resume_from_commits(log, commits, group_id), keep=["topic", "timestamp", "value"])
+    read = read.withColumnsRenamed({"_msg_topic": "topic", "_msg_timestamp": "arrived_at", "_msg_value": "value"}).checkpoint()
+    (read.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+         .write.parquet(f"{work}/rejects"))
+    fresh = ingest.new_trades(read.where(F.col("reason").isNull()), store.read(), keep=("topic", "partition")).checkpoint()
+    store.append(fresh, store.next_batch())
+
+    by_partition = ["topic", "partition"]
+    counts = read.groupBy(*by_partition).agg(F.count(F.lit(1)).alias("read_messages"),
+                                             F.count_if(F.col("reason").isNull()).alias("valid_messages"))
+    stored = fresh.groupBy(*by_partition).agg(F.count(F.lit(1)).alias("stored_trades"))
+    done = (positions.start_positions(log, commits, group_id).join(counts, by_partition, "left").join(stored, by_partition, "left")
+            .select(*by_partition, "start_offset",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("read_messages", "valid_messages", "stored_trades")],
+                    F.greatest("start_offset", "end_offset").alias("next_offset")))
+    done.write.parquet(f"{work}/positions")
+    return spark.read.schema(done.schema).parquet(f"{work}/positions")
+
+
+def resume_ingest_run(spark: SparkSession, base: str) -> DataFrame:
+    """Restart the ingest consumer where it stopped and store what has arrived since."""
+    work = job_dir(spark, "resumed-ingest")
+    store = TradeStore(spark, [tables.table_path(base, "trades")], f"{work}/appended")
+    return resume_ingest(messages(spark, base), tables.commits_table(spark, base), store, work)
+
+
 def streamed_metrics(spark: SparkSession, base: str) -> DataFrame:
     """One-minute metrics of the valid streamed trades by event time, repeats kept."""
     return windows.window_metrics(validate_trades(spark, base), "60 seconds")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import late
 from tickwise.plans.ingest import validate_trades
-from tickwise.session import checkpoint_root
+from tickwise.session import checkpoint_root, job_dir
+from tickwise.sources import tables
+from tickwise.streaming.tables import MetricsTable
 
 log = logging.getLogger(__name__)
 
@@ -36,3 +38,15 @@ def late_fold_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def late_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return late.late_counts(classified_trades(spark, base))
+
+
+def repair_late_windows(spark: SparkSession, base: str, stored: MetricsTable | None = None) -> DataFrame:
+    """Correct the stored metrics of windows that lost late trades; returns the corrected rows.
+
+    Without ``stored``, a copy of the folder's metrics table is corrected. Running it again changes nothing more.
+    """
+    stored = stored or MetricsTable(spark, f"{job_dir(spark, 'late-repair')}/table", tables.table_path(base, "stock_metrics"))
+    checkpoint_root(spark)
+    repaired = late.repaired_metrics(classified_trades(spark, base).checkpoint()).checkpoint()
+    stored.upsert(repaired.drop("late_count"))
+    return repaired

@@ -46,6 +46,20 @@ def volume_alert_stream(spark: SparkSession, base: str) -> DataFrame:
     return basic.read_alerts(spark, f"{work}/out")
 
 
+def relay_trades_and_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid trades and high-volume alerts as the messages that are sent on to their topics."""
+    work = job_dir(spark, "relay")
+    _wait(basic.start_relay(message_stream(spark, base), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    return spark.read.schema(basic.OUTGOING_SCHEMA).parquet(f"{work}/out")
+
+
+def stream_approx_active_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """Trades and approximate distinct symbols of each hour, kept by a running stream."""
+    work = job_dir(spark, "active-symbols")
+    _wait(basic.start_active_symbols(message_stream(spark, base), f"{work}/out", f"{work}/checkpoint", trigger=DRAIN))
+    return basic.read_active_symbols(spark, f"{work}/out")
+
+
 def stream_ingest_counts(spark: SparkSession, base: str) -> DataFrame:
     work = job_dir(spark, "counters")
     _wait(basic.start_counters(message_stream(spark, base), f"{work}/out", f"{work}/checkpoint", DRAIN))

@@ -44,17 +44,28 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str,
                      F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "timestampType")
 
 
+#: The producer waits for all in-sync replicas and tries a failed send three more times.
+PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
+
+
+def json_text(record: Column) -> Column:
+    """A struct as a JSON text; times keep six fraction digits and nulls are written."""
+    return F.to_json(record, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"})
+
+
+def trade_json() -> Column:
+    """The eight trade fields as a JSON text."""
+    return json_text(F.struct(*schemas.TRADE_FIELDS))
+
+
 def encode_trades(trades: DataFrame) -> DataFrame:
     """Keyed JSON messages: key = symbol as UTF-8, value = the eight fields as a JSON object.
 
     Times keep all six fraction digits and a null label is written as JSON null,
     so decoding a message gives back the trade's values exactly.
     """
-    body = F.struct(*[F.col(c) for c in schemas.TRADE_FIELDS])
-    value = F.to_json(body, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-                             "ignoreNullFields": "false"})
     return trades.select("trade_id", F.encode("symbol", "UTF-8").alias("key"),
-                         F.encode(value, "UTF-8").alias("value"))
+                         F.encode(trade_json(), "UTF-8").alias("value"))
 
 
 def publish_to_folder(messages: DataFrame, folder: str) -> DataFrame:
@@ -72,7 +83,7 @@ def write_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:
     """Publish (key, value) rows to Kafka; the producer waits for all in-sync replicas."""
     (messages.select("key", "value").write.format("kafka")
              .option("kafka.bootstrap.servers", bootstrap)
-             .option("kafka.acks", "all").option("kafka.retries", "3")
+             .options(**PRODUCER_OPTIONS)
              .option("topic", topic).save())
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import reports, validate
-from tickwise.sources.topic import alert_json
+from tickwise.sources.topic import PRODUCER_OPTIONS, alert_json, json_text, trade_json
 
 ALERT_SCHEMA = ("partition int, offset bigint, timestamp timestamp_ntz, symbol string, price decimal(10,2), "
                 "volume int, reason string")
@@ -78,39 +78,62 @@ FROM (""" + _valid_sql() + """)
 ACTIVE_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, exact_trades bigint, approx_symbols bigint"
 
 
-def start_active_symbols(messages: DataFrame, out_dir: str, checkpoint: str, delay: str = "5 seconds",
-                         rsd: float = 0.01, trigger: dict | None = None):
+def start_active_symbols(messages: DataFrame, out_dir: str, checkpoint: str, rsd: float = 0.01, trigger: dict | None = None):
     """Live hourly counters: valid trades and approximate distinct symbols per event-time hour.
 
-    A Spark streaming aggregate in update mode: each hour keeps a count and a
-    fixed-size HyperLogLog++ sketch as state, dropped once the event-time
-    watermark (``delay`` behind the newest trade) passes the hour's end. Every
-    batch upserts the hours it changed into ``out_dir`` (one Parquet folder per
-    hour, replaced in place), so the table always holds the latest counts.
-    Times are zone-less; the watermark needs a zoned timestamp, so they are
-    read in UTC for the aggregate and converted back.
+    A streaming aggregate in update mode: each hour keeps a count and a fixed-size
+    HyperLogLog++ sketch as state. No hour is ever closed, so a trade counts in its
+    own hour however late it comes. Every batch replaces the hours that it changed
+    in ``out_dir`` (one Parquet folder per hour).
     """
     trigger = trigger or {"processingTime": "2 seconds"}
-    valid = validate.valid_trades(messages)
-    # Zone-less wall time W -> the instant whose UTC wall time is W, and back below.
-    utc = F.from_utc_timestamp(F.col("timestamp").cast("timestamp"), F.current_timezone())
-    agg = (valid.select(utc.alias("_ts"), "symbol").withWatermark("_ts", delay)
-                .groupBy(F.window("_ts", "1 hour").alias("w"))
-                .agg(F.count(F.lit(1)).alias("exact_trades"),
-                     F.approx_count_distinct("symbol", rsd).alias("approx_symbols")))
+    hours = (validate.valid_trades(messages).groupBy(F.window("timestamp", "1 hour").alias("w"))
+             .agg(F.count(F.lit(1)).alias("exact_trades"), F.approx_count_distinct("symbol", rsd).alias("approx_symbols"))
+             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "exact_trades", "approx_symbols"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(
-            F.to_utc_timestamp(F.col("w.start"), F.current_timezone()).cast("timestamp_ntz").alias("window_start"),
-            F.to_utc_timestamp(F.col("w.end"), F.current_timezone()).cast("timestamp_ntz").alias("window_end"),
-            "exact_trades", F.col("approx_symbols").cast("long").alias("approx_symbols"))
-        (rows.withColumn("hour", F.date_format("window_start", "yyyyMMddHH"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("hour").parquet(out_dir))
+        (df.withColumn("hour", F.date_format("window_start", "yyyyMMddHH"))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("hour").parquet(out_dir))
 
-    return (agg.writeStream.outputMode("update").foreachBatch(write)
-               .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    return (hours.writeStream.outputMode("update").foreachBatch(write)
+                 .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def read_active_symbols(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select("window_start", "window_end", "exact_trades", "approx_symbols")
+    return spark.read.schema(ACTIVE_SCHEMA).parquet(out_dir).select("window_start", "window_end", "exact_trades", "approx_symbols")
+
+
+TRADE_TOPIC, ALERT_TOPIC = "valid-trades", "anomaly-alerts"
+OUTGOING_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary"
+
+
+def outgoing_messages(messages: DataFrame, threshold: int = reports.HIGH_VOLUME_THRESHOLD) -> DataFrame:
+    """What is sent on for each valid message: the trade, keyed by symbol, and an unkeyed alert if its volume is high.
+
+    ``partition`` and ``offset`` are those of the source message.
+    """
+    alert = F.struct("timestamp", "symbol", "price", "volume", F.lit(reports.HIGH_VOLUME_REASON).alias("reason"))
+
+    def message(topic: str, key: Column, text: Column) -> Column:
+        return F.struct(F.lit(topic).alias("topic"), key.alias("key"), F.encode(text, "UTF-8").alias("value"))
+
+    sent = F.array(message(TRADE_TOPIC, F.encode("symbol", "UTF-8"), trade_json()),
+                   F.when(F.col("volume") > threshold, message(ALERT_TOPIC, F.lit(None).cast("binary"), json_text(alert))))
+    return (validate.valid_trades(messages).select("partition", "offset", F.explode(F.array_compact(sent)).alias("m"))
+            .select("m.topic", "partition", "offset", "m.key", "m.value"))
+
+
+def start_relay(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Send trades and alerts on to a folder, each message once."""
+    trigger = trigger or {"processingTime": "2 seconds"}
+    return (outgoing_messages(messages).writeStream.format("parquet").option("path", out_dir)
+            .option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger).start())
+
+
+def start_kafka_relay(messages: DataFrame, bootstrap: str, checkpoint: str, trigger: dict | None = None):
+    """Send trades and alerts on to their Kafka topics (needs the Kafka connector on the classpath)."""
+    trigger = trigger or {"processingTime": "2 seconds"}
+    return (outgoing_messages(messages).select("topic", "key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap).options(**PRODUCER_OPTIONS)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())

@@ -80,6 +80,12 @@ class TradeStore:
             df = df.unionByName(app.drop("batch_id"))
         return df
 
+    def next_batch(self) -> int:
+        """A batch id that no stored trade carries yet, for runs outside a stream."""
+        appended = self._appended()
+        last = appended.agg(F.max("batch_id")).first()[0] if appended is not None else None
+        return 0 if last is None else last + 1
+
     def batch_rows(self, batch_id: int) -> DataFrame:
         """The trades one batch appended."""
         return read_trades(self.spark, f"{self.append_dir}/batch_id={batch_id}")
