@@ -105,8 +105,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     ship_package(labelled.sparkSession)
     frequency = document_frequency(labelled)
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
+    ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    sizes = materialize(ids.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "language-sizes")
+    # The hashes are even, so the smallest lie in a known share of their range: only about twice the sample is ranked.
+    place = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    chosen = (ids.join(small_side(sizes), "lang").where(place * F.col("size") <= 2 * sample + 50)
               .withColumn("rank", rank).where(F.col("rank") <= sample))
     chosen = materialize(chosen.select("doc_id", "rank"), "language-sample")
 
