@@ -101,3 +101,26 @@ def test_detected_rows_follow_the_rules(spark, analysed):
     modelled = scored.join(models.select("symbol"), "symbol", "left_semi").count()
     assert sum(r["trade_count"] for r in agree) == modelled
     assert sum(r["trade_count"] for r in agree if r["detected"]) == len(d)
+
+
+def test_backtest_counts_every_trade_of_modelled_symbols(spark, folder, analysed):
+    _, models, _ = analysed
+    trades = spark.read.parquet(os.path.join(folder, "trades.parquet"))
+    rows = det.backtest(trades, models).collect()
+    expected = trades.join(models.select("symbol"), "symbol", "left_semi").count()
+    assert sum(r["trade_count"] for r in rows) == expected
+    assert sum(r["trade_count"] for r in rows if r["trained_on"]) == det.training_slice(trades).count()
+    assert sum(r["hits"] for r in rows) > 0
+    for r in rows:
+        assert r["rule_hits"] <= r["hits"] <= r["labelled_count"]
+        assert r["rule_detected"] <= r["detected"] <= r["trade_count"]
+        assert r["precision"] == (r["hits"] / r["detected"] if r["detected"] else None)
+        assert r["recall"] == (r["hits"] / r["labelled_count"] if r["labelled_count"] else None)
+
+
+def test_scores_do_not_depend_on_the_size_of_scoring_groups(spark, analysed):
+    scored, models, _ = analysed
+    filled = det.slice_features(scored.join(models.select("symbol"), "symbol", "left_semi"))
+    one, many = ({r["trade_id"]: r["score"] for r in det.score_features(
+        filled, models, scored, {"trade_id": "string"}, group_rows=n).collect()} for n in (1000, 2))
+    assert one == many and one

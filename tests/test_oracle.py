@@ -45,6 +45,7 @@ CASES = {
     "rejected_messages": (ingest.rejected_messages, validate.REJECTED_MESSAGES_SQL),
     "reject_reason_counts": (ingest.reject_reason_counts, validate.REJECT_REASON_COUNTS_SQL),
     "duplicate_trade_ids": (ingest.duplicate_trade_ids, ing.DUPLICATE_TRADE_IDS_SQL),
+    "ingest_audit": (ingest.ingest_audit, ing.MESSAGE_OUTCOMES_SQL),
     "metrics_reconciliation": (ingest.metrics_reconciliation, upsert.METRICS_RECONCILIATION_SQL),
     "late_drop_metrics": (metrics.late_drop_metrics, late.METRICS_BY_START_SQL.format(
         rows=CLASSIFIED, start="own_start", where="WHERE NOT dropped")),
@@ -53,6 +54,10 @@ CASES = {
     "late_row_counts": (metrics.late_row_counts, late.LATE_ROW_COUNTS_SQL.format(classified=CLASSIFIED)),
     "anomaly_features": (features.anomaly_features, feat.filled_features_sql(ALL_FEATURES)),
     "pct_change": (features.pct_change, feat.PCT_CHANGE_SQL.format(features=ALL_FEATURES)),
+    "rolling_volatility": (features.rolling_volatility, feat.ROLLING_VOLATILITY_SQL.format(features=ALL_FEATURES)),
+    "moving_averages": (features.moving_averages, feat.MOVING_AVERAGES_SQL.format(features=ALL_FEATURES)),
+    "ma_ratios": (features.ma_ratios, feat.MA_RATIOS_SQL.format(features=ALL_FEATURES)),
+    "scoring_slice": (detector.scoring_slice, det.SCORING_SLICE_SQL),
     "training_slice": (detector.training_slice, det.TRAINING_SLICE_SQL),
     "baseline_stats": (detector.baseline_stats, det.BASELINE_STATS_SQL),
     "scaled_features": (detector.scaled_features, det.SCALED_FEATURES_SQL),

@@ -199,3 +199,15 @@ def test_ingest_counters_over_batches_and_replay(spark, folder, topic_dir, tmp_p
     got = job.counters().first()
     want = _duck(folder).execute(basic.STREAM_INGEST_COUNTS_SQL).fetchone()
     assert (got["trade_count"], got["anomaly_count"]) == tuple(want)
+
+
+def test_only_old_snapshots_of_this_run_are_removed(spark, scratch):
+    from tickwise.streaming.tables import Snapshots, exists
+
+    folders = [f"{scratch}/state/{i}" for i in range(5)]
+    for folder in folders:
+        spark.range(1).write.parquet(folder)
+    snapshots = Snapshots(spark, keep=2)
+    for i in (1, 2, 3, 4, 4):
+        snapshots.wrote(i, folders[i])
+    assert [exists(spark, x) for x in folders] == [True, False, False, True, True]

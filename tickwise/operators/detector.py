@@ -1,10 +1,9 @@
 """Per-symbol anomaly detector: training slice, baselines, scaler, forest, verdicts.
 
-Training keeps each symbol's oldest ``max_rows`` trades. ``row_number() <=
-max_rows`` over a symbol window lets Spark insert a partial per-partition
-group limit before the shuffle, so at most ``max_rows`` rows per symbol and
-map task are exchanged, however hot a symbol is. Every later step works on
-those bounded slices; statistics tables have one row per symbol.
+Training keeps each symbol's oldest ``max_rows`` trades. Trades per symbol and
+hour are counted first, so only the hours that hold those trades are numbered,
+however long a symbol's history is. Training works on those bounded slices;
+statistics tables have one row per symbol.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ SEED = 42
 Z_LIMIT = 3.0
 SCORING_LIMIT = 100
 REPORT_PER_SYMBOL = 5
+#: Trades that a forest scores in one go.
+SCORE_ROWS = 20_000
 
 BY_TIME = ("timestamp", "trade_id")
 
@@ -38,11 +39,15 @@ DETECT_COLUMNS = ["trade_id", "timestamp", "symbol", "price", "volume", "score",
 
 def training_slice(trades: DataFrame, max_rows: int = MAX_ROWS, min_rows: int = MIN_ROWS) -> DataFrame:
     """Each symbol's oldest ``max_rows`` trades numbered by ``seq``; symbols under ``min_rows`` dropped."""
-    w = Window.partitionBy("symbol").orderBy(*BY_TIME)
-    head = trades.withColumn("seq", F.row_number().over(w)).where(F.col("seq") <= max_rows)
-    sizes = trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    eligible = sizes.where(F.col("_n") >= min_rows).select("symbol")
-    return (head.join(eligible, "symbol", "left_semi")
+    w = Window.partitionBy("symbol")
+    ts = F.col("timestamp")
+    rows = trades.withColumn("_hour", F.coalesce(F.unix_date(F.to_date(ts)) * 24 + F.hour(ts), F.lit(-2 ** 31)))
+    hours = (rows.groupBy("symbol", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+                 .select("symbol", "_hour", F.sum("_n").over(w).alias("_all"),
+                         (F.sum("_n").over(w.orderBy("_hour")) - F.col("_n")).alias("_before"))
+                 .where((F.col("_all") >= min_rows) & (F.col("_before") < max_rows)))
+    return (rows.join(hours, ["symbol", "_hour"], "left_semi")
+                .withColumn("seq", F.row_number().over(w.orderBy(*BY_TIME))).where(F.col("seq") <= max_rows)
                 .select("trade_id", "symbol", F.col("seq").cast("int").alias("seq"), "timestamp", "price",
                         "volume", "total_value", "is_anomaly"))
 
@@ -163,32 +168,62 @@ def zscore_types(z: DataFrame) -> DataFrame:
              .select("trade_id", "symbol", types.alias("types"), "price_z", "volume_z"))
 
 
-def forest_scores(scored: DataFrame, models: DataFrame, buckets: int = 1) -> DataFrame:
+def forest_scores(scored: DataFrame, models: DataFrame) -> DataFrame:
     """Forest score and pattern verdict per scored trade of a modelled symbol.
 
-    Features are computed within the scored rows per symbol. Rows are cogrouped
-    with their symbol's model by (symbol, bucket), ``buckets`` copies of each
-    model, so a large scoring set spreads over ``symbols x buckets`` tasks.
+    Features are computed within the scored rows per symbol.
     """
     filled = slice_features(scored.join(models.select("symbol"), "symbol", "left_semi"))
-    rows = filled.withColumn("_bucket", F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("int"))
-    reps = models.select("symbol", "feature_mean", "feature_scale", "sample_size", "n_trees", "threshold",
-                         *iforest.FOREST_COLUMNS,
-                         F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bucket"))
-    parts = python_stage_partitions(scored.sparkSession)
+    return score_features(filled, models, scored, {"trade_id": "string", "symbol": "string"})
+
+
+def score_features(filled: DataFrame, models: DataFrame, trades: DataFrame, keep: dict[str, str],
+                   group_rows: int = SCORE_ROWS) -> DataFrame:
+    """The ``keep`` columns (name to type) of each feature row with its forest ``score`` and ``pattern`` verdict.
+
+    A symbol's rows meet its model in groups of about ``group_rows``, each with a copy of the
+    model. ``trades``, from which the features come, are counted to tell the number of groups.
+    """
+    groups = (trades.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias("_groups")))
+    rows = (filled.join(groups, "symbol")
+                  .withColumn("_bucket", F.pmod(F.xxhash64("trade_id"), "_groups").cast("int")).drop("_groups"))
+    reps = models.join(groups, "symbol").select(
+        "symbol", "feature_mean", "feature_scale", "sample_size", "n_trees", "threshold", *iforest.FOREST_COLUMNS,
+        F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_bucket"))
+    parts = python_stage_partitions(filled.sparkSession)
     rows = rows.repartition(parts, "symbol", "_bucket")
     reps = reps.repartition(parts, "symbol", "_bucket")
-    out = (rows.groupBy("symbol", "_bucket")
-               .cogroup(reps.groupBy("symbol", "_bucket"))
-               .applyInPandas(iforest.score_group(FEATURES), "trade_id string, score double, pattern boolean"))
-    return out.join(rows.select("trade_id", "symbol"), "trade_id").select("trade_id", "symbol", "score", "pattern")
+    schema = ", ".join(f"{name} {kind}" for name, kind in keep.items()) + ", score double, pattern boolean"
+    return (rows.groupBy("symbol", "_bucket").cogroup(reps.groupBy("symbol", "_bucket"))
+                .applyInPandas(iforest.score_group(FEATURES, list(keep)), schema))
+
 
+def backtest(trades: DataFrame, models: DataFrame) -> DataFrame:
+    """How many labelled anomalies the rules and the forests find in all ``trades``, per modelled symbol.
 
-def detect(scored: DataFrame, models: DataFrame, use_forest: bool = True, buckets: int = 1) -> DataFrame:
+    Trades that the models were trained on and later ones are counted apart.
+    """
+    last = training_slice(trades).groupBy("symbol").agg(F.max(F.struct(*BY_TIME)).alias("_last"))
+    known = with_baseline(feats.with_features(trades), models).join(last, "symbol")
+    judged = zscores(known).select(
+        "*", (F.struct(*BY_TIME) <= F.col("_last")).alias("trained_on"),
+        F.coalesce("is_anomaly", F.lit(False)).alias("labelled"), (F.col("price_flag") | F.col("volume_flag")).alias("rule"))
+    keep = {"symbol": "string", "trained_on": "boolean", "labelled": "boolean", "rule": "boolean"}
+    scored = score_features(feats.feature_table(judged, ["trade_id", *keep]), models, trades, keep)
+    labelled, rule, found = F.col("labelled"), F.col("rule"), F.col("rule") | F.col("pattern")
+    return (scored.groupBy("symbol", "trained_on")
+                  .agg(F.count(F.lit(1)).alias("trade_count"), F.count_if(labelled).alias("labelled_count"),
+                       F.count_if(rule).alias("rule_detected"), F.count_if(rule & labelled).alias("rule_hits"),
+                       F.count_if(found).alias("detected"), F.count_if(found & labelled).alias("hits"))
+                  .select("*", F.try_divide("hits", "detected").alias("precision"),
+                          F.try_divide("hits", "labelled_count").alias("recall")))
+
+
+def detect(scored: DataFrame, models: DataFrame, use_forest: bool = True) -> DataFrame:
     """Combined verdict: rows where any rule fires, types ordered pattern, price, volume."""
     z = zscores(with_baseline(scored, models))
     if use_forest:
-        s = forest_scores(scored, models, buckets).select("trade_id", "score", "pattern")
+        s = forest_scores(scored, models).select("trade_id", "score", "pattern")
         z = z.join(s, "trade_id", "left")
     else:
         z = z.withColumn("score", F.lit(None).cast("double")).withColumn("pattern", F.lit(False))

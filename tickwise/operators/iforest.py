@@ -161,13 +161,12 @@ def fit_group(pdf: pd.DataFrame, features: list[str], n_trees: int, contaminatio
     return pd.DataFrame(out)
 
 
-def score_group(features: list[str]):
-    """cogroup body: (feature rows of one symbol bucket, that symbol's model) -> scores."""
+def score_group(features: list[str], keep: list[str]):
+    """cogroup body: (feature rows of one symbol bucket, that symbol's model) -> ``keep`` columns and scores."""
 
     def run(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or model.empty:
-            return pd.DataFrame({"trade_id": pd.Series([], dtype=str), "score": pd.Series([], dtype=float),
-                                 "pattern": pd.Series([], dtype=bool)})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in [*keep, "score", "pattern"]})
         m = model.iloc[0]
         mean = np.asarray(m["feature_mean"], dtype=float)
         scale = np.asarray(m["feature_scale"], dtype=float)
@@ -175,7 +174,6 @@ def score_group(features: list[str]):
         forest = {c: m[c] for c in FOREST_COLUMNS}
         forest["n_trees"] = int(m["n_trees"])
         s = score(forest, int(m["sample_size"]), x)
-        return pd.DataFrame({"trade_id": rows["trade_id"].to_numpy(), "score": s,
-                             "pattern": s < float(m["threshold"])})
+        return rows[keep].assign(score=s, pattern=s < float(m["threshold"]))
 
     return run

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.validate import VALID_TRADES_SQL
+from tickwise.operators.validate import DECODE_OUTPUT_SQL, VALID_TRADES_SQL
 from tickwise.schemas import TRADE_FIELDS
 
 ARRIVAL_ORDER = ["arrived_at", "partition", "offset"]
@@ -69,6 +69,29 @@ def duplicate_ids(valid: DataFrame, stored: DataFrame) -> DataFrame:
                            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting")))
 
 
+def account(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """What an ingest run does with each message: stored, repeated, already_stored or rejected.
+
+    ``decoded`` has the typed fields, ``arrived_at`` and ``reason``. ``changed`` tells whether a
+    skipped copy differs from the trade kept under its id. The kept trade is found by a minimum
+    per id, stored ones first, so an id that was sent over and over is reduced before the shuffle.
+    """
+    copy = F.struct(*TRADE_FIELDS).alias("copy")
+    valid = decoded.where(F.col("reason").isNull()).select("trade_id", *ARRIVAL_ORDER, copy)
+    sent = valid.select("trade_id", F.struct(F.lit(True).alias("sent"), *ARRIVAL_ORDER, "copy").alias("kept"))
+    nothing = [F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in ARRIVAL_ORDER]
+    held = (stored.join(valid.select("trade_id").distinct(), "trade_id", "left_semi")
+                  .select("trade_id", F.struct(F.lit(False).alias("sent"), *nothing, copy).alias("kept")))
+    kept = sent.union(held).groupBy("trade_id").agg(F.min("kept").alias("kept"))
+    taken = (F.col("partition") == F.col("kept.partition")) & (F.col("offset") == F.col("kept.offset"))
+    outcome = F.when(~F.col("kept.sent"), "already_stored").when(taken, "stored").otherwise("repeated")
+    done = valid.join(kept, "trade_id").select("partition", "offset", "trade_id", outcome.alias("outcome"), "copy", "kept")
+    rejected = decoded.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "trade_id", F.lit("rejected").alias("outcome"), F.lit(None).cast("boolean").alias("changed"))
+    changed = F.when(F.col("outcome") != "stored", ~F.col("copy").eqNullSafe(F.col("kept.copy")))
+    return done.select("partition", "offset", "trade_id", "outcome", changed.alias("changed")).union(rejected)
+
+
 INGEST_IDEMPOTENT_SQL = """
 WITH v AS (""" + VALID_TRADES_SQL + """), fresh AS (
   SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY arrived_at, partition, "offset") AS rn
@@ -93,3 +116,24 @@ copies AS (
 )
 SELECT * FROM g WHERE message_count >= 2 OR in_store
 """
+
+MESSAGE_OUTCOMES_SQL = """
+WITH v AS (
+  SELECT *, row("timestamp", symbol, price, volume, trade_type, total_value, is_anomaly) AS copy
+  FROM (""" + VALID_TRADES_SQL + """)
+), candidates AS (
+  SELECT trade_id, true AS sent, arrived_at, partition AS p, "offset" AS o, copy FROM v
+  UNION ALL
+  SELECT trade_id, false, NULL, NULL, NULL,
+         row("timestamp", symbol, price, volume, trade_type, total_value, is_anomaly) FROM trades
+), kept AS (
+  SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY sent, arrived_at, p, o, copy) = 1
+)
+SELECT d.partition, d."offset", d.trade_id,
+       CASE WHEN v.partition IS NULL THEN 'rejected' WHEN NOT sent THEN 'already_stored'
+            WHEN p = d.partition AND o = d."offset" THEN 'stored' ELSE 'repeated' END AS outcome,
+       CASE WHEN outcome IN ('already_stored', 'repeated') THEN v.copy IS DISTINCT FROM kept.copy END AS changed
+FROM (""" + DECODE_OUTPUT_SQL + """) d
+LEFT JOIN v ON v.partition = d.partition AND v."offset" = d."offset"
+LEFT JOIN kept ON kept.trade_id = v.trade_id
+"""

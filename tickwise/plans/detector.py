@@ -157,6 +157,12 @@ def detector_label_agreement(spark: SparkSession, base: str) -> DataFrame:
     return detector.label_agreement(scored, models, detector.detect(scored, models))
 
 
+def backtest_detector(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall of the trained detector against the labels of the whole stored history."""
+    ship_package(spark)
+    return detector.backtest(_trades(spark, base), stored_models(spark, base))
+
+
 def analyze(spark: SparkSession, trades: DataFrame, store: str, symbol: str | None = None,
             limit: int = detector.SCORING_LIMIT) -> DataFrame:
     """The analyse job: score the newest ``limit`` trades (of ``symbol`` if given) with the stored models.

@@ -39,6 +39,13 @@ def ingest_idempotent(spark: SparkSession, base: str) -> DataFrame:
     return ingest.new_trades(validate_trades(spark, base), tables.trades_table(spark, base))
 
 
+def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Account for every message of the topic: which became trades, and why the others did not."""
+    checkpoint_root(spark)
+    decoded = validate.with_reason(messages(spark, base), keep=["timestamp"]).withColumnRenamed("_msg_timestamp", "arrived_at")
+    return ingest.account(decoded.checkpoint(), tables.trades_table(spark, base))
+
+
 def duplicate_trade_ids(spark: SparkSession, base: str) -> DataFrame:
     return ingest.duplicate_ids(validate_trades(spark, base), tables.trades_table(spark, base))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, reports, validate
-from tickwise.streaming.tables import TradeStore, latest_id
+from tickwise.streaming.tables import Snapshots, TradeStore, latest_id
 
 SUMMARY_SCHEMA = ("symbol string, trade_count bigint, price_sum decimal(38,2), min_price decimal(10,2), "
                   "max_price decimal(10,2), total_volume bigint, total_value decimal(38,2), "
@@ -59,6 +59,7 @@ class IngestJob:
         self.store = store
         self.work_dir = work_dir.rstrip("/")
         self.group_id = group_id
+        self.snapshots = Snapshots(spark)
 
     def _summary_path(self, batch_id: int) -> str:
         return f"{self.work_dir}/summary/{batch_id}"
@@ -90,6 +91,7 @@ class IngestJob:
             summary.write.mode("overwrite").parquet(self._summary_path(batch_id))
             self._count(valid, batch_id)
             self._commit(batch, batch_id)
+            self.snapshots.wrote(batch_id, self._summary_path(batch_id), f"{self.work_dir}/counters/{batch_id}")
             decoded.unpersist()
         finally:
             batch.unpersist()

@@ -56,6 +56,26 @@ def latest_id(spark: SparkSession, folder: str, before: int | None = None) -> in
     return max(ids) if ids else None
 
 
+class Snapshots:
+    """The state folders that a running job writes, by batch id.
+
+    Only the newest ``keep`` batches are needed to replay a batch or to restart, so older
+    folders are removed, if this run wrote them. Those of earlier runs are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 20):
+        self.spark = spark
+        self.keep = keep
+        self.written: dict[int, list[str]] = {}
+
+    def wrote(self, batch_id: int, *paths: str) -> None:
+        self.written[batch_id] = list(paths)
+        for old in sorted(self.written)[:-self.keep]:
+            for path in self.written.pop(old):
+                p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 class TradeStore:
     """Stored trades: read-only base locations plus per-batch appended folders."""
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import late, validate, windows
-from tickwise.streaming.tables import MetricsTable, exists, latest_id
+from tickwise.streaming.tables import MetricsTable, Snapshots, exists, latest_id
 
 PARTIAL_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, symbol string, "
                   "price_sum decimal(20,2), n bigint, min_price decimal(10,2), max_price decimal(10,2), "
@@ -109,6 +109,7 @@ class WindowJob:
         self.keep_emitted = keep_emitted
         self.dropped = 0
         self.last_batch = -1
+        self.snapshots = Snapshots(spark)
 
     # -- state snapshots -------------------------------------------------
     def _state_path(self, batch_id: int) -> str:
@@ -135,6 +136,7 @@ class WindowJob:
         state.write.mode("overwrite").parquet(self._state_path(batch_id))
         _write_small(self.spark, self._clock_path(batch_id),
                      f"{clock.isoformat() if clock else ''}\t{self.dropped}")
+        self.snapshots.wrote(batch_id, self._clock_path(batch_id), self._state_path(batch_id))
 
     # -- per batch -----------------------------------------------------------
     def _batch_partials(self, c: DataFrame) -> DataFrame:
