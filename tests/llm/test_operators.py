@@ -167,6 +167,16 @@ def test_pasted_passages_are_found_and_cut(spark):
     assert cut[36] == TEXTS[12] and len(cut[39].split()) < 45 and len(cut) == len(TEXTS) and cut[0] is None
 
 
+def test_words_between_two_passages_stay(spark):
+    # Each later text takes two passages of the first one and puts ten words of its own between them.
+    pairs = [(prose(80), prose(80), " ".join(f"own{i}x{k}" for k in range(10))) for i in range(12)]
+    texts = [f"{a} {b}" for a, b, _ in pairs] + [f"{a} {own} {b}" for a, b, own in pairs]
+    cut = {r.doc_id // 3: r.text for r in passages.drop_repeated_passages(docs(spark, texts)).collect()}
+    assert [cut[i] for i in range(12)] == texts[:12]
+    for i, (*_, own) in enumerate(pairs):
+        assert set(own.split()) <= set(cut[12 + i].split())
+
+
 def test_replaced_words_dont_hide_a_leak(spark):
     words = PASSAGE.split()
     changed = " ".join("new" if i % 11 == 5 else w for i, w in enumerate(words))

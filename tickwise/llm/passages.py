@@ -23,6 +23,8 @@ from tickwise.session import ship_package
 SHINGLE, SIMILARITY = 5, 0.8
 #: Words of a paragraph; one starts within every SPREAD places, so any passage of 51 words holds a whole one.
 PARAGRAPH, SPREAD = 20, 32
+#: Words on either side of a paragraph that are compared too: within a shared passage, no word lies farther from a whole paragraph.
+MARGIN = SPREAD - 1
 #: MinHash bands and the rows of each. The 16 shingles of two paragraphs reach 0.8 with 15 in common, a similarity of
 #: 0.88; such a pair meets in a band in 99 of 100 cases, equal ones always.
 BANDS, ROWS = 3, 2
@@ -127,14 +129,98 @@ def _similar_links(docs: DataFrame, colliding: DataFrame) -> DataFrame:
     return together.select("members").mapInArrow(_similar, "a bigint, b bigint")
 
 
+def _surroundings(batches):
+    """The word hashes of each paragraph in ``places`` and of MARGIN words on either side; 0 where the text has none."""
+    width = PARAGRAPH + 2 * MARGIN
+
+    def joined(held):
+        doc_ids, places, words = zip(*held)
+        words = np.concatenate(words)
+        ends = np.arange(0, words.nbytes + 1, 8 * width, np.int32)
+        places = pa.concat_arrays(places).flatten()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(doc_ids), pa.int64()), *places,
+             pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(words)])],
+            ["doc_id", "at", "first_doc_id", "first_at", "is_home", "words"])
+
+    held, rows = [], 0
+    for batch in batches:
+        for doc_id, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places")):
+            words, places = np.pad(word_hashes(text.as_py()), MARGIN), places.values
+            # Of rows that share a doc_id, a shorter text may lack some of the places.
+            places = places.filter(pa.array(places.field("at").to_numpy() + width <= len(words)))
+            held.append((np.full(len(places), doc_id), places, words[places.field("at").to_numpy()[:, None] + np.arange(width)]))
+            rows += len(places)
+            if rows >= 4096:
+                yield joined(held)
+                held, rows = [], 0
+    if rows:
+        yield joined(held)
+
+
+def equal_stretch(own: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words around each paragraph (a row of ``own``) equal those around its first copy.
+
+    Returns (start, end, shift): the columns of ``own`` from ``start`` to before ``end`` equal those of ``first``
+    that lie ``shift`` farther right. The stretch goes through the paragraph's middle; of several shifts the
+    longest one counts.
+    """
+    column, middle = np.arange(own.shape[1]), own.shape[1] // 2
+    start, end, shift = (np.zeros(len(own), np.int64) for _ in range(3))
+    rows = np.arange(len(own))
+    for by in sorted(range(1 - PARAGRAPH, PARAGRAPH), key=abs):
+        beside = np.zeros_like(first[rows])
+        beside[:, max(0, -by):len(column) - max(0, by)] = first[rows, max(0, by):len(column) + min(0, by)]
+        differ = (own[rows] != beside) | (own[rows] == 0)
+        low = np.where(differ & (column <= middle), column + 1, 0).max(axis=1)
+        high = np.where(differ & (column >= middle), column, len(column)).min(axis=1)
+        longer = high - low > end[rows] - start[rows]
+        start[rows[longer]], end[rows[longer]], shift[rows[longer]] = low[longer], high[longer], by
+        if by == 0:  # equal paragraphs stand side by side as they are
+            rows = rows[(low > MARGIN) | (high < MARGIN + PARAGRAPH)]
+        if not len(rows):
+            break
+    return start, end, shift
+
+
+def _stretches(batches):
+    """The exact extent of each copied paragraph's match, in its own document and in the first one."""
+    for batch in batches:
+        own, first = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+                      for c in ("words", "first_words")) if batch.num_rows else [np.zeros((0, PARAGRAPH + 2 * MARGIN), np.uint64)] * 2
+        low, high, shift = equal_stretch(own, first)
+        doc_id, at, first_doc_id, first_at = (batch.column(c).to_numpy() for c in ("doc_id", "at", "first_doc_id", "first_at"))
+        start, first_start = at + low - MARGIN, first_at + low + shift - MARGIN
+        # Paragraphs that overlap in one text are no copies of each other.
+        good = (high - low >= SIMILARITY * PARAGRAPH) & ((doc_id != first_doc_id) | (first_start < start))
+        columns = doc_id, start, start + high - low, first_doc_id, first_start
+        yield pa.RecordBatch.from_arrays([pa.array(x[good].astype(np.int64)) for x in columns],
+                                         ["doc_id", "start", "end", "first_doc_id", "first_start"])
+
+
+def _exact_matches(docs: DataFrame, linked: DataFrame) -> DataFrame:
+    """(doc_id, start, end, first_doc_id, first_start) for the paragraphs (doc_id, at, first_doc_id, first_at, is_home)."""
+    places = materialize(linked.groupBy("doc_id").agg(F.collect_list(F.struct("at", "first_doc_id", "first_at", "is_home")).alias("places")),
+                         "passage-places")
+    texts = (docs.select("doc_id", utf8("text").alias("text")).join(small_side(places.select("doc_id")), "doc_id", "left_semi")
+             .join(places, "doc_id"))
+    around = materialize(texts.mapInArrow(
+        _surroundings, "doc_id bigint, at int, first_doc_id bigint, first_at int, is_home boolean, words binary"), "passage-words")
+    homes = around.where("is_home").select(F.col("doc_id").alias("first_doc_id"), F.col("at").alias("first_at"), F.col("words").alias("first_words"))
+    copies = around.where("doc_id != first_doc_id or at != first_at").drop("is_home")
+    return materialize(copies.join(homes, ["first_doc_id", "first_at"]).mapInArrow(
+        _stretches, "doc_id bigint, start bigint, end bigint, first_doc_id bigint, first_start bigint").distinct(), "passage-matches")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of (doc_id, text) that stand in more than one document.
 
     Returns (doc_id, start, end, first_doc_id, is_first): words ``start`` to
     before ``end``, counted from 0, have their first copy in ``first_doc_id``;
     ``is_first`` marks that copy itself. Every passage of more than 50 words is
-    found, less its first and last words (up to 31 at either end); shorter ones from 20
-    words on may be. Words are runs of anything but ASCII white space, A-Z
+    found, as far as its words equal those of the first copy; shorter ones from
+    20 words on may be. Words between two passages that differ from the first
+    copy belong to neither. Words are runs of anything but ASCII white space, A-Z
     lower-cased. Null texts, texts of fewer than 20 words and rows without a
     doc_id have no passages; rows that share a doc_id count as one document.
     """
@@ -149,18 +235,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     classes = connected_components(_similar_links(docs, colliding.where("differ")))
 
     named = (colliding.select("doc_id", "at", "digest").distinct().join(classes, F.col("digest") == F.col("node"), "left")
-             .select("doc_id", "at", F.coalesce("component", "digest").alias("component")))
+             .select("doc_id", "at", "digest", F.coalesce("component", "digest").alias("component")))
     named = materialize(named, "paragraph-classes")
-    spread = (named.groupBy("component").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    # The first copy is the first equal paragraph or, for that one itself, the first similar one.
+    homes = materialize(named.groupBy("digest", "component").agg(F.min(F.struct("doc_id", "at")).alias("home"), F.max("doc_id").alias("last")),
+                        "paragraph-firsts")
+    spread = (homes.groupBy("component").agg(F.min("home").alias("first"), F.max("last").alias("last"))
               .where("first.doc_id != last").select("component", "first"))
-    copies = named.join(small_side(materialize(spread, "paragraph-spread")), "component").select(
-        "doc_id", "at", F.col("first.doc_id").alias("first_doc_id"),
-        F.struct("doc_id", "at").eqNullSafe(F.col("first")).alias("is_first"))
+    firsts = materialize(homes.select("digest", "component", "home").join(spread, "component").select("digest", "home", "first"), "paragraph-spread")
+    is_home = F.struct("doc_id", "at").eqNullSafe(F.col("home"))
+    first = F.when(is_home, F.col("first")).otherwise(F.col("home"))
+    matches = _exact_matches(docs, named.join(small_side(firsts), "digest").select(
+        "doc_id", "at", first["doc_id"].alias("first_doc_id"), first["at"].alias("first_at"), is_home.alias("is_home")))
+
+    copies = matches.select("doc_id", "start", "end", "first_doc_id", F.lit(False).alias("is_first"))
+    originals = matches.select(F.col("first_doc_id").alias("doc_id"), F.col("first_start").alias("start"),
+                               (F.col("first_start") + F.col("end") - F.col("start")).alias("end"), "first_doc_id", F.lit(True).alias("is_first"))
     kind = ["doc_id", "first_doc_id", "is_first"]
-    order = Window.partitionBy(*kind).orderBy("at")
-    apart = F.coalesce(F.col("at") > F.lag("at").over(order) + PARAGRAPH + SPREAD, F.lit(True))
-    return (copies.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
-            .groupBy(*kind, "passage").agg(F.min("at").alias("start"), (F.max("at") + PARAGRAPH).alias("end"))
+    order = Window.partitionBy(*kind).orderBy("start")
+    apart = F.coalesce(F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    return (copies.union(originals).groupBy(*kind, "start").agg(F.max("end").alias("end"))
+            .withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
+            .groupBy(*kind, "passage").agg(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"))
             .select("doc_id", "start", "end", "first_doc_id", "is_first"))
 
 
