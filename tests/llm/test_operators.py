@@ -177,6 +177,18 @@ def test_words_between_two_passages_stay(spark):
         assert set(own.split()) <= set(cut[12 + i].split())
 
 
+def test_passages_are_cut_to_their_last_word(spark):
+    shared = [prose(n) for n in (51, 60, 75, 130) for _ in range(4)]
+    own = [[f"{side}{i}x{k}" for k in range(9)] for i in range(len(shared)) for side in ("a", "b", "c", "d")]
+    around = [tuple(" ".join(x) for x in own[4 * i:4 * i + 4]) for i in range(len(shared))]
+    texts = [f"{a} {x} {b}" for x, (a, b, _, _) in zip(shared, around)] + [f"{c} {x} {d}" for x, (_, _, c, d) in zip(shared, around)]
+    found = passages.repeated_passages(docs(spark, texts)).collect()
+    assert {(r.doc_id // 3, r.start, r.end, r.first_doc_id // 3, r.is_first) for r in found} == {
+        (i + k, 9, 9 + len(x.split()), i, k == 0) for i, x in enumerate(shared) for k in (0, len(shared))}
+    cut = {r.doc_id // 3: r.text.split() for r in passages.drop_repeated_passages(docs(spark, texts)).collect()}
+    assert all(cut[len(shared) + i] == f"{c} {d}".split() for i, (_, _, c, d) in enumerate(around))
+
+
 def test_replaced_words_dont_hide_a_leak(spark):
     words = PASSAGE.split()
     changed = " ".join("new" if i % 11 == 5 else w for i, w in enumerate(words))
