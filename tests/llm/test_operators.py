@@ -159,6 +159,13 @@ def test_rules_come_before_the_trees(spark):
         ("net", "", None, "allow"), ("b:", "//c/d", None, "allow")]
 
 
+def test_suffix_statistics_count_all_urls(spark):
+    rows = [(i, f"http://a{i}.example.{suffix}/", f"a{i}.example.{suffix}", "/", i % 10 == 0) for i, suffix in enumerate(["org"] * 90 + ["com"] * 30)]
+    model = urls.UrlModel(spark.createDataFrame(rows, "page_id bigint, url string, host string, path string, blocked boolean"), sample=3)
+    assert {r.suffix: (r.suffix_urls, r.suffix_blocked) for r in model.suffixes.collect()} == {
+        "org": (pytest.approx(np.log1p(90)), pytest.approx(10 / 92)), "com": (pytest.approx(np.log1p(30)), pytest.approx(4 / 32))}
+
+
 def test_pasted_passages_are_found_and_cut(spark):
     # The passage stands in documents 36 and 39; 21, 24 and 27 are copies of one long text.
     found = passages.repeated_passages(docs(spark)).collect()

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.frames import materialize
+from tickwise.llm.frames import materialize, small_side
 
 #: Host terms, between dots or hyphens, that label a URL as unwanted for training.
 BLOCKED_TERMS = ("ads", "adult", "bets", "casino", "malware", "phishing", "pills", "porn", "spam", "warez")
@@ -28,6 +28,11 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, AFTER_SCHEME, 1), UPPER, LOWER), F.regexp_extract(url, AFTER_SCHEME, 2)
 
 
+def host_suffix() -> Column:
+    """What follows the last dot of the column ``host``."""
+    return F.substring_index("host", ".", -1)
+
+
 def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     """The longest of the rules (``host/path`` to verdict) that fits, or null.
 
@@ -54,29 +59,29 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "depth": count("path", "/"), "digit_ratio": F.coalesce(F.regexp_count("url", F.lit("[0-9]")) / F.greatest(size, F.lit(1)), F.lit(0.0)),
         "hyphens": count("host", "-"), "entropy": F.when(F.length("host") > 0, entropy).otherwise(0.0),
         "parameters": F.when(F.coalesce(F.length(query), F.lit(0)) > 0, count(query, "&") + 1).otherwise(0.0),
-        "suffix": F.substring_index("host", ".", -1)})
+        "suffix": host_suffix()})
 
 
 class UrlModel:
     """Trees fitted on labelled URLs, with the statistics of host suffixes that they use."""
 
     def __init__(self, labelled: DataFrame, sample: int = SAMPLE):
-        """``labelled``: (page_id, url, host, path, blocked). At most ``sample`` URLs of each class are used,
-        those of smallest hash; with one class only there is nothing to learn, and nothing is blocked."""
+        """``labelled``: (page_id, url, host, path, blocked). The trees see at most ``sample`` URLs of each class,
+        those of smallest hash, and the suffix statistics all; with one class only there is nothing to learn, and nothing is blocked."""
         order = F.xxhash64("url"), F.col("page_id")
         some = [labelled.where(F.col("blocked") == b).orderBy(*order).limit(sample) for b in (True, False)]
         rows = materialize(lexical_features(some[0].union(some[1])).coalesce(1), "url-sample")
-        self.suffixes = materialize(rows.groupBy("suffix").agg(
-            F.log1p(F.count("*")).alias("suffix_urls"),
-            ((F.count_if("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked")), "url-suffixes")
+        counts = materialize(labelled.groupBy(host_suffix().alias("suffix")).agg(
+            F.count("*").alias("urls"), F.count_if("blocked").alias("unwanted")), "url-suffixes")
+        self.suffixes = small_side(counts).select("suffix", F.log1p("urls").alias("suffix_urls"),
+                                                  ((F.col("unwanted") + 1) / (F.col("urls") + 2)).alias("suffix_blocked"))
         self.model = None
         if rows.select("blocked").distinct().count() == 2:
             data = self._vectors(rows).withColumn("label", F.col("blocked").cast("double"))
             self.model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(data.select("features", "label"))
 
     def _vectors(self, urls: DataFrame) -> DataFrame:
-        # At most as many suffixes as the sample has rows.
-        joined = urls.join(F.broadcast(self.suffixes), "suffix", "left").fillna({"suffix_urls": 0.0, "suffix_blocked": 0.5})
+        joined = urls.join(self.suffixes, "suffix", "left").fillna({"suffix_urls": 0.0, "suffix_blocked": 0.5})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(joined)
 
     def blocked_chance(self, urls: DataFrame) -> DataFrame:
