@@ -166,6 +166,13 @@ def test_suffix_statistics_count_all_urls(spark):
         "org": (pytest.approx(np.log1p(90)), pytest.approx(10 / 92)), "com": (pytest.approx(np.log1p(30)), pytest.approx(4 / 32))}
 
 
+def test_a_capped_class_keeps_its_share(spark):
+    # Nothing in these URLs tells the classes apart, so each is as likely unwanted as the table's share, one in eleven.
+    rows = [(i, f"http://site.example.org/{i + 100}", "site.example.org", f"/{i + 100}", i % 11 == 0) for i in range(220)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, host string, path string, blocked boolean")
+    assert all(r.chance < 0.3 for r in urls.UrlModel(table, sample=20).blocked_chance(table).collect())
+
+
 def test_pasted_passages_are_found_and_cut(spark):
     # The passage stands in documents 36 and 39; 21, 24 and 27 are copies of one long text.
     found = passages.repeated_passages(docs(spark)).collect()

@@ -67,7 +67,7 @@ class UrlModel:
 
     def __init__(self, labelled: DataFrame, sample: int = SAMPLE):
         """``labelled``: (page_id, url, host, path, blocked). The trees see at most ``sample`` URLs of each class,
-        those of smallest hash, and the suffix statistics all; with one class only there is nothing to learn, and nothing is blocked."""
+        those of smallest hash, weighted to the class's share of the table, and the suffix statistics all; with one class only there is nothing to learn, and nothing is blocked."""
         order = F.xxhash64("url"), F.col("page_id")
         some = [labelled.where(F.col("blocked") == b).orderBy(*order).limit(sample) for b in (True, False)]
         rows = materialize(lexical_features(some[0].union(some[1])).coalesce(1), "url-sample")
@@ -76,9 +76,12 @@ class UrlModel:
         self.suffixes = small_side(counts).select("suffix", F.log1p("urls").alias("suffix_urls"),
                                                   ((F.col("unwanted") + 1) / (F.col("urls") + 2)).alias("suffix_blocked"))
         self.model = None
-        if rows.select("blocked").distinct().count() == 2:
-            data = self._vectors(rows).withColumn("label", F.col("blocked").cast("double"))
-            self.model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(data.select("features", "label"))
+        unwanted, wanted = counts.agg(F.sum("unwanted"), F.sum(F.col("urls") - F.col("unwanted"))).first()
+        if unwanted and wanted:
+            # Each URL stands for as many of its class as the sample leaves out.
+            weight = F.when(F.col("blocked"), max(1.0, unwanted / sample)).otherwise(max(1.0, wanted / sample))
+            data = self._vectors(rows).select("features", F.col("blocked").cast("double").alias("label"), weight.alias("weight"))
+            self.model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(data)
 
     def _vectors(self, urls: DataFrame) -> DataFrame:
         joined = urls.join(self.suffixes, "suffix", "left").fillna({"suffix_urls": 0.0, "suffix_blocked": 0.5})
