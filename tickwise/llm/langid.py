@@ -167,6 +167,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, lang) without those in no language that their own labels teach."""
+    """``docs`` (doc_id, text, lang) without the texts that have no letter, or are null.
+
+    A text in a language that no label teaches stays: it is taken for the likeliest of the others.
+    """
     model = train(docs.select("doc_id", "text", "lang"))
     return without(docs, predict(docs, model).where(F.col("lang_pred") == UNKNOWN)) if model.languages else docs
