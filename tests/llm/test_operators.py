@@ -203,6 +203,13 @@ def test_passages_are_cut_to_their_last_word(spark):
     assert all(cut[len(shared) + i] == f"{c} {d}".split() for i, (_, _, c, d) in enumerate(around))
 
 
+def test_any_two_replaced_words_of_thirteen_leave_a_seed(spark):
+    words = [f"w{i}" for i in range(13)]
+    texts = [" ".join("new" if i in (a, b) else w for i, w in enumerate(words)) for a in range(13) for b in range(a)]
+    item = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    assert {r.doc_id // 3 for r in decontaminate.benchmark_overlaps(docs(spark, texts), item).collect()} == set(range(78))
+
+
 def test_replaced_words_dont_hide_a_leak(spark):
     words = PASSAGE.split()
     changed = " ".join("new" if i % 11 == 5 else w for i, w in enumerate(words))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tickwise.llm.frames import materialize, small_side, without
 from tickwise.llm.words import words_of
 
-#: Window places that count (1) and that may differ (0).
-MASKS = ("11101101", "11011011")
+#: Window places that count (1) and that may differ (0). Wherever two of 13 words are replaced, one of these still fits.
+MASKS = ("11101101", "11011011", "10101111", "11100111")
 SPAN = len(MASKS[0])
 #: An overlap has this many words in a row, or the whole item if it is shorter, of which so many parts are equal.
 OVERLAP_WORDS, EQUAL = 13, 0.8
