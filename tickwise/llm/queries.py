@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import archive, bpe, decontaminate, langid, licenses, lm, passages, simhash, sketches, urls
+from tickwise.llm import archive, bpe, decontaminate, langid, licenses, lm, passages, simhash, urls
 from tickwise.llm.frames import materialize
-from tickwise.session import job_dir, ship_package
+from tickwise.session import job_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -20,47 +18,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): each text and that of the next doc_id; the last one is followed by the first.
-
-    The ids are cut into ranges of about equal size. The document that opens a
-    range also closes the one before, so each range finds all of its successors.
-    """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.0])).first()
-    starts = np.unique([edges[0], *edges[1]]) if edges[0] is not None else np.zeros(1, np.int64)
-
-    @F.arrow_udf("array<int>")
-    def ranges(ids: pa.Array) -> pa.Array:
-        ids = ids.to_numpy(zero_copy_only=False)
-        own = np.searchsorted(starts, ids, "right") - 1
-        return pa.array([[i, (i - 1) % len(starts)] if opens else [i]
-                         for i, opens in zip(own.tolist(), (starts[own] == ids).tolist())], pa.list_(pa.int32()))
-
-    order = Window.partitionBy("range").orderBy("closes", "doc_id")
-    dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.posexplode(ranges("doc_id")).alias("closes", "range"))
-    return (dealt.withColumn("next_text", F.lead("text").over(order)).where("closes = 0")
-            .select("doc_id", "text", "next_text"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and a copy whose last quarter is overwritten, to watch how far likeness drops."""
-    ship_package(spark)
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    rows = (with_next_text(table(spark, folder, "documents"))
-            .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - quarter),
-                                           F.substring("next_text", F.lit(1), quarter)))
-            .select("doc_id", F.length("text").cast("bigint").alias("n_chars"),
-                    F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                    sketches.sketch("text").alias("own"), sketches.sketch("edited").alias("changed"),
-                    sketches.sketch("next_text").alias("next")))
-    return rows.select("doc_id", "n_chars", "edited_sha256", sketches.as_text("own").alias("fingerprint"),
-                       sketches.as_text("changed").alias("edited_fingerprint"),
-                       sketches.resemblance("own", "changed").alias("near_edited"),
-                       sketches.resemblance("own", "next").alias("near_next"),
-                       sketches.distinct_shingles("own").alias("n_shingles"))
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by SimHash of three-word shingles."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, radius=3)
