@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm import archive, bpe, decontaminate, langid, licenses, lm, passages, simhash, urls
+from tickwise.llm import archive, bpe, collocations, decontaminate, langid, licenses, lm, passages, quality, simhash, urls
 from tickwise.llm.frames import materialize
 from tickwise.session import job_dir
 
@@ -86,3 +86,19 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that stand in several documents, with the document that has each first."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is a good one, learned from the labelled ones outside the held-out fold."""
+    described = materialize(quality.statistics(table(spark, folder, "documents")), "text-statistics")
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    model = quality.train(described.where(fold(3) != 1).join(labels, "doc_id"))
+    return quality.score(described, model).select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def common_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 collocations of each language that stand out most."""
+    found = collocations.collocations(table(spark, folder, "documents"), longest=3, min_count=10, subsumed_percent=50)
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return (found.withColumn("rank", F.row_number().over(order)).where("rank <= 2000")
+            .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
