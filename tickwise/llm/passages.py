@@ -274,13 +274,20 @@ def _cut(batches):
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with each repeated passage left only where it stands first; n_chars, if there, is set anew."""
+    """``docs`` with each repeated passage left only where it stands first; n_chars, if there, is set anew.
+
+    Rows that share a doc_id but not their text keep their texts whole.
+    """
     cuts = materialize(repeated_passages(docs).where("not is_first").groupBy("doc_id")
                        .agg(F.collect_list(F.struct("start", "end")).alias("cuts")), "passage-cuts")
+    version = F.xxhash64("text")
+    one_text = (docs.select("doc_id", "text").join(small_side(cuts.select("doc_id")), "doc_id", "left_semi")
+                .groupBy("doc_id").agg(F.min(version).alias("low"), F.max(version).alias("high")).where("low = high"))
+    cuts = materialize(cuts.join(one_text.select("doc_id"), "doc_id"), "passage-cuts")
+    shorter = "_".join(["shorter", *docs.columns])  # longer than the name of any column
     texts = (docs.select("doc_id", utf8("text").alias("text")).join(small_side(cuts), "doc_id").dropDuplicates(["doc_id"])
-             .mapInArrow(_cut, "doc_id bigint, text string").withColumnRenamed("text", "shorter"))
+             .mapInArrow(_cut, "doc_id bigint, text string").withColumnRenamed("text", shorter))
     changed = docs.join(materialize(texts, "passage-texts"), "doc_id", "left")
-    text = F.coalesce("shorter", "text")
-    new = {"text": text} | ({"n_chars": F.when(F.col("shorter").isNull(), F.col("n_chars")).otherwise(F.length("shorter"))}
-                            if "n_chars" in docs.columns else {})
+    new = {"text": F.coalesce(shorter, "text")} | (
+        {"n_chars": F.when(F.col(shorter).isNull(), F.col("n_chars")).otherwise(F.length(shorter))} if "n_chars" in docs.columns else {})
     return changed.select(*[new[c].alias(c) if c in new else c for c in docs.columns])
