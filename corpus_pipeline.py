@@ -16,7 +16,7 @@ from tickwise.llm.queries import RANK_FILE
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in no language: those without a letter."""
+    """Drop documents that are in no known language."""
     return langid.drop_unidentified(docs)
 
 
