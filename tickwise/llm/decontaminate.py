@@ -32,15 +32,17 @@ def masks_for(size: int) -> tuple[str, ...]:
     return MASKS if size >= OVERLAP_WORDS else MASKS + SHORT_ITEM_MASKS
 
 
-def _seeds(texts: DataFrame, masks: list[str], at: str, wanted: Callable[[str], Column] = lambda mask: F.lit(True)) -> DataFrame:
+def _seeds(texts: DataFrame, masks: list[str], at: str, wanted: Callable[[str], Column] | None = None) -> DataFrame:
     """A row for each seed of each text (words): the texts' columns but the words, ``at`` and ``seed``.
 
-    ``wanted`` says for each mask which texts it is used on.
+    ``wanted`` says for each mask which texts it is used on. Windows that run over a text's end have seeds
+    of fewer words, which no whole window shares.
     """
     window = lambda mask: F.xxhash64(F.lit(mask), *[F.get("words", F.col(at) + k) for k, used in enumerate(mask) if used == "1"])
-    seeds = [F.when(wanted(mask) & (F.col(at) + len(mask) <= F.size("words")), window(mask)) for mask in masks]
+    seeds = [F.when(wanted(mask) & (F.col(at) + len(mask) <= F.size("words")), window(mask)) if wanted else window(mask) for mask in masks]
     windows = texts.where(F.size("words") > 0).select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias(at))
-    return (windows.select(*[c for c in texts.columns if c != "words"], at, F.explode(F.array_compact(F.array(*seeds))).alias("seed")))
+    return (windows.select(*[c for c in texts.columns if c != "words"], at, F.explode(F.array(*seeds)).alias("seed"))
+            .where("seed is not null"))
 
 
 def too_short(benchmark: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     masks = sorted({mask for n in sizes for mask in masks_for(n)}) or [MASKS[0]]
     used_on = lambda mask: F.least(F.size("words"), F.lit(OVERLAP_WORDS)).isin([n for n in sizes if mask in masks_for(n)])
     seeds = materialize(_seeds(items.withColumn("n", F.size("words")), masks, "item_at", used_on).distinct(), "benchmark-seeds")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = hashed.select("doc_id", "text_hash", words_of("text").alias("words"))
     # Only places travel with the seeds; the words beside a hit are read again.
     hits = materialize(_seeds(texts, masks, "at").join(small_side(seeds), "seed")
                        .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "item_id", "n",
@@ -73,7 +76,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # The document's words beside the item; before its start and after its end there are none.
     start = F.col("start")
     beside = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.greatest(F.col("n") + F.least(start, F.lit(0)), F.lit(0)))
-    found = (texts.join(small_side(hits), F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")))
+    same_row = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
+    hit = hashed.join(small_side(hits.select("hit_id", "hit_hash")), same_row, "left_semi").select("doc_id", "text_hash", words_of("text").alias("words"))
+    found = (hit.join(small_side(hits), same_row)
              .select("doc_id", "item_id", "start", "n", beside.alias("beside")).distinct())
     named = items.select(F.col("item_id").alias("id"), F.col("words").alias("item"), F.size("words").alias("size"))
     pairs = found.join(small_side(named), F.col("item_id").eqNullSafe(F.col("id")) & (F.col("n") == F.col("size")))
