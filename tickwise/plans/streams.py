@@ -7,17 +7,23 @@ forms use the same jobs with a processing-time trigger (every 2 s by default).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.plans.detector import load_models, train_all_models
 from tickwise.session import job_dir
 from tickwise.sources import tables
 from tickwise.sources.topic import read_topic_stream
 from tickwise.streaming import basic
+from tickwise.streaming.detect import LiveDetector
 from tickwise.streaming.ingest import IngestJob
 from tickwise.streaming.tables import MetricsTable, TradeStore, exists
 from tickwise.streaming.windows import WindowJob
 
+log = logging.getLogger(__name__)
+
 DRAIN = {"availableNow": True}
 
 
@@ -80,6 +86,25 @@ def ingest_trades(spark: SparkSession, base: str) -> DataFrame:
     return run_ingest(spark, base).store.read()
 
 
+def run_detector(spark: SparkSession, base: str, models_at: str) -> LiveDetector:
+    """Ingest the topic and score each trade that is new with the models saved at ``models_at``."""
+    work = job_dir(spark, "live-detector")
+    models, found = load_models(spark, models_at)
+    if not found:
+        log.warning("no model set at %s: every new trade is skipped", models_at)
+    store = TradeStore(spark, [tables.table_path(base, "trades")], f"{work}/appended")
+    live = LiveDetector(spark, models, store, work)
+    _wait(IngestJob(spark, store, work, on_new=live.process).start(message_stream(spark, base), f"{work}/checkpoint", DRAIN))
+    return live
+
+
+def stream_detect_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """The verdict on every trade that the stream adds to the store, by models of the trades stored before."""
+    models_at = job_dir(spark, "models")
+    train_all_models(spark, base, models_at)
+    return run_detector(spark, base, models_at).verdicts()
+
+
 def stream_symbol_summary(spark: SparkSession, base: str) -> DataFrame:
     return run_ingest(spark, base).symbol_summary()
 

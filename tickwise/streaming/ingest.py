@@ -18,6 +18,8 @@ batch replayed after a failure rewrites the same rows, never duplicates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +56,14 @@ def _as_summary_partials(df: DataFrame) -> DataFrame:
 class IngestJob:
     """Store-once ingest with quarantine and a live per-symbol summary."""
 
-    def __init__(self, spark: SparkSession, store: TradeStore, work_dir: str, group_id: str = "trade-ingest"):
+    def __init__(self, spark: SparkSession, store: TradeStore, work_dir: str, group_id: str = "trade-ingest",
+                 on_new: Callable[[DataFrame, int], None] | None = None):
+        """``on_new`` is called with each batch's newly stored trades, in arrival order columns too, and its id."""
         self.spark = spark
         self.store = store
         self.work_dir = work_dir.rstrip("/")
         self.group_id = group_id
+        self.on_new = on_new
         self.snapshots = Snapshots(spark)
 
     def _summary_path(self, batch_id: int) -> str:
@@ -84,8 +89,13 @@ class IngestJob:
                                     "trade_type", "total_value", "is_anomaly",
                                     F.col("_msg_timestamp").alias("arrived_at")))
             stored = self.store.read(before_batch=batch_id)
-            fresh = ingest.new_trades(valid, stored, small_input=True)
+            fresh = ingest.new_trades(valid, stored, small_input=True, keep=tuple(ingest.ARRIVAL_ORDER))
+            if self.on_new is not None:
+                fresh = fresh.persist()
             self.store.append(fresh, batch_id)
+            if self.on_new is not None:
+                self.on_new(fresh, batch_id)
+                fresh.unpersist()
             new_rows = self.store.batch_rows(batch_id)
             summary = combine_summary(self._summary_before(batch_id).unionByName(_as_summary_partials(new_rows)))
             summary.write.mode("overwrite").parquet(self._summary_path(batch_id))
