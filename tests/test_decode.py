@@ -40,9 +40,10 @@ def test_good_message_decodes_every_field(spark):
 
 
 def test_bodies_that_are_not_one_json_object(spark):
-    # Made-up broken bodies: truncated, text, array, empty, invalid UTF-8, null, trailing text.
+    # Made-up broken bodies: truncated, text, array, empty, invalid UTF-8, null, trailing text,
+    # and text that closes an array around the object.
     bodies = [GOOD[:40], b"hello", b"[" + GOOD + b"]", b"", b'{"trade_id": "\xff\xfe"}', None,
-              GOOD + b" trailing"]
+              GOOD + b" trailing", GOOD + b',"#end"] trailing', GOOD + b",1] trailing", GOOD + b"]", GOOD + b",{}"]
     rows = _decoded(spark, bodies)
     assert [r["parsed"] for r in rows] == [False] * len(bodies)
     assert {r["reason"] for r in rows} == {"not_json"}
@@ -56,13 +57,14 @@ def test_field_types_are_strict(spark):
         _body(volume="3000000000"),       # beyond 32 bits
         _body(timestamp='"2024-01-01T09:30:00+01:00"'),  # zoned
         _body(timestamp='"x"'),
+        _body(timestamp='"2024-01-01T09:30:00\\n"'),  # ends in a line feed
         _body(price="123456789.0"),       # too large for decimal(10,2)
         _body(symbol='"ABCDEFGHIJK"'),    # 11 characters
         _body(symbol=None),               # missing
         _body(trade_id="12"),             # number, not string
     ]
     reasons = [r["reason"] for r in _decoded(spark, bodies)]
-    assert reasons == ["bad_price", "bad_volume", "bad_volume", "bad_timestamp", "bad_timestamp",
+    assert reasons == ["bad_price", "bad_volume", "bad_volume", "bad_timestamp", "bad_timestamp", "bad_timestamp",
                        "bad_price", "bad_symbol", "bad_symbol", "bad_trade_id"]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # ISO-8601 local date-time, 'T' separator, optional fraction of 1 to 6 digits.
-_LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def body_text(value: Column) -> Column:
@@ -26,11 +26,12 @@ def body_text(value: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """VARIANT of the body when it is exactly one JSON object, else null."""
-    # The parser stops after the first complete value. Inside an array with an
-    # end mark, text after the object either breaks the array or moves the mark.
+    # The parser stops after the first complete value. So the text is put in an array before its own
+    # checksum, which it cannot contain: whatever follows the object breaks the array or moves the checksum.
     starts_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    listed = F.when(starts_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]'))))
-    only = (F.try_variant_get(listed, "$[1]", "string") == "#end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    checksum = F.xxhash64(text)
+    listed = F.when(starts_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))))
+    only = (F.try_variant_get(listed, "$[1]", "bigint") == checksum) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
 
 

@@ -26,11 +26,6 @@ def mean_price(price_sum: Column, count: Column) -> Column:
     return (price_sum / count.cast("decimal(20,0)")).cast("decimal(10,2)")
 
 
-def cents(amount: Column) -> Column:
-    """A 2-place decimal amount as whole cents (bigint)."""
-    return (amount * 100).cast("long")
-
-
 def dollars(amount: Column) -> Column:
     """``$`` then the amount with exactly two decimals and no grouping ($-1.50 for negatives)."""
     rounded = F.round(amount.cast("decimal(38,2)"), 2)
