@@ -3,13 +3,13 @@
 A stripe belongs to a prefix and counts the words that follow it. Each task sends the
 stripes of its texts, and Spark adds them up entry by entry, so that a common prefix's
 counter never has to fit in one task. An entry is the count of a phrase, and thereby the
-total of a longer phrase's prefix. Phrases grow word by word: a stripe is kept only for
-words that a bitmap knows from frequent shorter phrases.
+total of a longer phrase's prefix. Most phrases are rare. So hashes are counted first, and
+only phrases whose hash is frequent get into the stripes, where their exact count decides.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,95 +23,123 @@ from tickwise.llm.sketches import shingle_hashes
 from tickwise.session import ship_package
 
 BLOCK_BYTES = 5_000_000
-#: Size of the bitmap of frequent phrases. When it fills up, more rare phrases are counted before they are dropped.
+#: Size of the bitmap of frequent hashes. When it fills up, more rare phrases are counted before they are dropped.
 BITMAP_BITS = 24
 BREAK = b"\n"
 #: A-Z in lower case, marks and line ends as breaks, tabs as spaces.
 CHARACTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0B\x0C\x0D\t", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9 + b" ")
 UNKNOWN = "und"
 
-STRIPES = "lang string, prefix string, stripe map<string,bigint>"
 
+class Words(NamedTuple):
+    """The words of a block of texts, with a break after each piece. Codes are places in ``vocabulary``."""
+    languages: pa.Array
+    language: np.ndarray
+    vocabulary: pa.Array
+    codes: np.ndarray
+    hashes: np.ndarray
+    is_word: np.ndarray
 
-def _bits(words: pa.Array, codes: np.ndarray, size: int) -> np.ndarray:
-    """The bitmap's bit for each run of ``size`` words, given as codes into ``words``."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
-    return (shingle_hashes(hashes[codes], size) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+    def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each place, whether a phrase of ``size`` words starts there, and its hash."""
+        n = max(0, len(self.codes) - size + 1)
+        inside = np.logical_and.reduce([self.is_word[i:i + n] for i in range(size)])
+        return inside, shingle_hashes(self.hashes, size)[:n]
 
 
-def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """One bit for each phrase (prefix, next) of ``size`` words, as bytes."""
-    def mark(batches):
-        for batch in batches:
-            phrase = batch.column("phrase")
-            words = pc.split_pattern(phrase, " ").flatten().dictionary_encode()
-            bits = _bits(words.dictionary, words.indices.to_numpy(), size)[::size] if len(phrase) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(bits >> 5), pa.array(1 << (bits & 31))], ["slot", "bits"])
-
-    marks = phrases.select(F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next").alias("phrase")).mapInArrow(mark, "slot bigint, bits bigint")
-    found = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()  # as many rows as the bitmap has slots at most
-    slots = np.zeros(1 << BITMAP_BITS - 5, np.uint32)
-    slots[found["slot"].to_numpy()] = found["bits"].to_numpy()
-    return slots
-
-
-def _stripes(texts: pa.Array, langs: pa.Array, size: int, known: np.ndarray | None) -> pa.RecordBatch:
-    """The stripes of all prefixes of ``size`` - 1 words in a block of texts (bytes)."""
-    spaced = pa.array([(x.as_py().translate(CHARACTERS) + BREAK).replace(BREAK, b" \n ") for x in texts], pa.binary())
-    split = pc.split_pattern(spaced, b" ")
+def read_words(block: pa.Table) -> Words:
+    texts = [(x.as_py().translate(CHARACTERS) + BREAK).replace(BREAK, b" \n ") for x in block["text"]]
+    split = pc.split_pattern(pa.array(texts, pa.binary()), b" ")
     text, words = pc.list_parent_indices(split), split.flatten()
     real = pc.not_equal(words, b"")
-    langs = langs.dictionary_encode()
-    lang = langs.indices.to_numpy()[text.filter(real).to_numpy()].astype(np.int64)
+    languages = block["lang"].combine_chunks().dictionary_encode()
+    language = languages.indices.to_numpy()[text.filter(real).to_numpy()].astype(np.int64)
     words = words.filter(real).dictionary_encode()
-    codes, words = words.indices.to_numpy().astype(np.int64), words.dictionary
-    inside = codes != words.index(pa.scalar(BREAK, pa.binary())).as_py()
-    # Places where a phrase of this size starts, with both of its parts of one word less known as frequent.
-    n = max(0, len(codes) - size + 1)
-    starts = np.logical_and.reduce([inside[i:i + n] for i in range(size)])
-    if known is not None and n:
-        bits = _bits(words, codes, size - 1)
-        frequent = (known[bits >> 5] >> (bits & 31).astype(np.uint32) & 1).astype(bool)
-        starts &= frequent[:n] & frequent[1:n + 1]
+    codes = words.indices.to_numpy().astype(np.int64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    return Words(languages.dictionary, language, words.dictionary.cast(pa.string()), codes, hashes[codes],
+                 codes != words.dictionary.index(pa.scalar(BREAK, pa.binary())).as_py())
+
+
+def is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes >> np.uint64(64 - BITMAP_BITS)
+    return bitmap[bits >> np.uint64(5)] >> (bits & np.uint64(31)).astype(np.uint32) & np.uint32(1) == 1
+
+
+def stripes(words: Words, size: int, frequent: np.ndarray) -> pa.RecordBatch:
+    """(lang, prefix, stripe) of all prefixes of ``size`` - 1 words, with the phrases that ``frequent`` marks."""
+    starts, hashes = words.phrases(size)
     at = np.flatnonzero(starts)
+    at = at[is_marked(frequent, hashes[at])]
     # Prefixes are numbered word by word; a row of `parts` holds one's language and words.
-    prefix, parts = lang[at], np.arange(len(langs.dictionary))[:, None]
+    n, prefix, parts = len(words.vocabulary), words.language[at], np.arange(len(words.languages))[:, None]
     for i in range(size - 1):
-        keys, prefix = np.unique(prefix * len(words) + codes[at + i], return_inverse=True)
-        parts = np.hstack([parts[keys // len(words)], (keys % len(words))[:, None]])
-    entries, counts = np.unique(prefix * len(words) + codes[at + size - 1], return_counts=True)
-    owners, opens = np.unique(entries // len(words), return_index=True)
-    parts, words = parts[owners], words.cast(pa.string())
-    following = words.take(pa.array(entries % len(words)))
-    columns = [words.take(pa.array(parts[:, i])) for i in range(1, size)]
-    joined = pc.binary_join_element_wise(*columns, " ") if columns else pa.array([""] * len(owners), pa.string())
-    stripes = pa.MapArray.from_arrays(pa.array(np.r_[opens, len(entries)], pa.int32()), following, pa.array(counts, pa.int64()))
-    return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(parts[:, 0])), joined, stripes], ["lang", "prefix", "stripe"])
-
-
-def count_phrases(docs: DataFrame, longest: int, min_count: int) -> tuple[list[DataFrame], DataFrame]:
-    """For each size up to ``longest`` words, (lang, prefix, next, count) of the phrases that occur ``min_count`` times.
-
-    ``docs`` has text and lang; words and pieces are those of `collocations`. Also returns (lang, n) with the number of all words.
+        keys, prefix = np.unique(prefix * n + words.codes[at + i], return_inverse=True)
+        parts = np.hstack([parts[keys // n], (keys % n)[:, None]])
+    entries, counts = np.unique(prefix * n + words.codes[at + size - 1], return_counts=True)
+    owners, opens = np.unique(entries // n, return_index=True)
+    parts = parts[owners]
+    columns = [words.vocabulary.take(pa.array(parts[:, i])) for i in range(1, size)]
+    prefixes = pc.binary_join_element_wise(*columns, " ") if columns else pa.array([""] * len(owners), pa.string())
+    stripe = pa.MapArray.from_arrays(pa.array(np.r_[opens, len(entries)], pa.int32()), words.vocabulary.take(pa.array(entries % n)),
+                                     pa.array(counts, pa.int64()))
+    return pa.RecordBatch.from_arrays([words.languages.take(pa.array(parts[:, 0])), prefixes, stripe], ["lang", "prefix", "stripe"])
+
+
+def frequent_hashes(texts: DataFrame, size: int, min_count: int, shorter: np.ndarray | None) -> np.ndarray:
+    """A bitmap that marks the hashes of all phrases of ``size`` words that occur ``min_count`` times, and by chance some others.
+
+    ``shorter`` marks those of one word less: phrases with a rare part need no count.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)  # 2 MB at any number of phrases
+
+    def count(batches):
+        for block in blocks(batches, BLOCK_BYTES):
+            words = read_words(block)
+            starts, hashes = words.phrases(size)
+            if size > 1:
+                known = is_marked(shared.value, words.phrases(size - 1)[1])
+                starts &= known[:len(starts)] & known[1:len(starts) + 1]
+            found, counts = np.unique(hashes[starts], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "part"])
+
+    place = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
+    frequent = texts.mapInArrow(count, "hash bigint, part bigint").groupBy("hash").agg(F.sum("part").alias("count")).where(F.col("count") >= min_count)
+    slots = frequent.groupBy(F.shiftright(place, 5).alias("slot")).agg(F.bit_or(F.pow(F.lit(2), place % 32).cast("bigint")).alias("bits"))
+    marked = materialize(slots, "frequent-hashes").toArrow()  # as many rows as the bitmap has slots at most
+    bitmap = np.zeros(1 << BITMAP_BITS - 5, np.uint32)
+    bitmap[marked["slot"].to_numpy()] = marked["bits"].to_numpy()
+    return bitmap
+
+
+def count_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """(lang, phrase, size, count) of all phrases up to ``longest`` words that occur ``min_count`` times or more.
+
+    ``docs`` has text and lang; words and pieces are those of `collocations`. A language's row of size 0 counts all its words.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(utf8("text").alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    tables, known = [], None
+    bitmaps = []
     for size in range(1, longest + 1):
-        shared = docs.sparkSession.sparkContext.broadcast(known)  # 2 MB at any number of phrases
-
-        def gather(batches, size=size, shared=shared):
-            for block in blocks(batches, BLOCK_BYTES):
-                yield _stripes(block["text"].combine_chunks(), block["lang"].combine_chunks(), size, shared.value)
-
-        merged = (texts.mapInArrow(gather, STRIPES).select("lang", "prefix", F.explode("stripe").alias("next", "part"))
-                  .groupBy("lang", "prefix", "next").agg(F.sum("part").alias("count")))
-        if size == 1:
-            merged = materialize(merged, "words")
-            totals = merged.groupBy("lang").agg(F.sum("count").alias("n"))
-        tables.append(materialize(merged.where(F.col("count") >= min_count), "phrases"))
-        known = _bitmap(tables[-1], size) if size < longest else None
-    return tables, totals
+        bitmaps.append(frequent_hashes(texts, size, min_count, bitmaps[-1] if bitmaps else None))
+    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
+
+    def gather(batches):
+        for block in blocks(batches, BLOCK_BYTES):
+            words = read_words(block)
+            totals = np.bincount(words.language[words.is_word], minlength=len(words.languages))
+            all_words = pa.MapArray.from_arrays(pa.array(range(len(totals) + 1), pa.int32()), pa.array([""] * len(totals)), pa.array(totals))
+            yield pa.RecordBatch.from_arrays([words.languages, pa.nulls(len(totals), pa.string()), all_words], ["lang", "prefix", "stripe"])
+            for size, frequent in enumerate(shared.value, 1):
+                yield stripes(words, size, frequent)
+
+    merged = (texts.mapInArrow(gather, "lang string, prefix string, stripe map<string,bigint>")
+              .select("lang", "prefix", F.explode("stripe").alias("next", "part"))
+              .groupBy("lang", "prefix", "next").agg(F.sum("part").alias("count")))
+    phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next")
+    size = F.when(F.col("prefix").isNull(), 0).otherwise(F.size(F.split(phrase, " ")))
+    return materialize(merged.where((F.col("count") >= min_count) | F.col("prefix").isNull())
+                       .select("lang", phrase.alias("phrase"), size.alias("size"), "count"), "phrases")
 
 
 def score(a: str, l: str, r: str) -> Column:
@@ -130,9 +158,8 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, subsume
     ``subsumed_percent`` of their occurrences are left out. Returns (lang, phrase, a, l, r, n, score): the counts of the
     phrase, of the two parts and of all the language's words.
     """
-    tables, totals = count_phrases(docs, longest, min_count)
-    phrases = reduce(DataFrame.union, [t.select("lang", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next").alias("phrase"),
-                                                F.lit(i).alias("size"), "count") for i, t in enumerate(tables, 1)])
+    counted = count_phrases(docs, longest, min_count)
+    totals, phrases = counted.where("size = 0").select("lang", F.col("count").alias("n")), counted.where("size > 0")
     long = phrases.where("size > 1")
     part = lambda name, count: phrases.select("lang", F.col("phrase").alias(name), F.col("count").alias(count))
     cuts = (long.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
