@@ -6,6 +6,8 @@ here they run over the whole replayable message table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +109,23 @@ def metrics_upsert(spark: SparkSession, base: str) -> DataFrame:
     return stored.read()
 
 
+def concurrent_metrics_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Stored metrics after a writer that broke off, and after two that wrote at the same time.
+
+    The symbols are shared between the two writers. The first one alone merges its rows but stops before
+    they are published; then both merge and publish, each on its own thread.
+    """
+    checkpoint_root(spark)
+    stored = MetricsTable(spark, f"{job_dir(spark, 'metrics-writers')}/table", tables.table_path(base, "stock_metrics"))
+    new = streamed_metrics(spark, base).checkpoint()
+    shares = [new.where(F.pmod(F.xxhash64("symbol"), F.lit(2)) == i) for i in (0, 1)]
+    stored.prepare(shares[0])
+    stopped = stored.read()
+    with ThreadPoolExecutor(2) as writers:
+        list(writers.map(lambda rows: MetricsTable(spark, stored.location).upsert(rows), shares))
+    return stopped.select(F.lit("stopped").alias("moment"), "*").union(stored.read().select(F.lit("done"), "*"))
+
+
 def metrics_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return upsert.compare_metrics(tables.metrics_table(spark, base), streamed_metrics(spark, base))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tickwise.operators import detector, features, rowframes
 from tickwise.operators.ingest import ARRIVAL_ORDER
 from tickwise.session import ship_package
-from tickwise.streaming.tables import Snapshots, TradeStore, exists, latest_id
+from tickwise.streaming.tables import Snapshots, TradeStore, exists
+from tickwise.streaming.versions import latest_id
 
 log = logging.getLogger(__name__)
 

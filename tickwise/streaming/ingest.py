@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, reports, validate
-from tickwise.streaming.tables import Snapshots, TradeStore, latest_id
+from tickwise.streaming.tables import Snapshots, TradeStore
+from tickwise.streaming.versions import latest_id
 
 SUMMARY_SCHEMA = ("symbol string, trade_count bigint, price_sum decimal(38,2), min_price decimal(10,2), "
                   "max_price decimal(10,2), total_volume bigint, total_value decimal(38,2), "

@@ -6,15 +6,13 @@ written as ``batch_id=<n>`` partitions in overwrite mode, so a replayed batch
 rewrites its own rows and never duplicates them; reads for batch ``n`` see
 only earlier batches.
 
-``MetricsTable``: window metrics partitioned by ``window_date``. An upsert
-touches only the dates present in the new rows: those partitions are read,
-merged (``operators.upsert.merge_metrics``), materialised with a reliable
-checkpoint and written back with dynamic partition overwrite. Single writer;
-a crash during the overwrite of a partition is not atomic.
+``MetricsTable``: window metrics in a folder for each date. An upsert writes the dates
+it touches anew and then publishes them in one step.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +23,7 @@ from tickwise import schemas
 from tickwise.operators.upsert import STORED_COLUMNS, merge_metrics
 from tickwise.session import checkpoint_root
 from tickwise.sources.tables import read_metrics, read_trades
-
-
-_DATED = T.StructType(schemas.STORED_METRICS_SCHEMA.fields + [T.StructField("window_date", T.DateType())])
+from tickwise.streaming.versions import Versions
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,25 +33,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def latest_id(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    """Largest numeric child name of ``folder`` (below ``before`` if given), or None.
-
-    Jobs name per-batch snapshots by batch id; this finds the snapshot a batch
-    starts from without assuming batch ids are consecutive.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.isdigit() and (before is None or int(name) < before):
-            ids.append(int(name))
-    return max(ids) if ids else None
-
-
 class Snapshots:
     """The state folders that a running job writes, by batch id.
 
@@ -117,41 +94,79 @@ class TradeStore:
 
 
 class MetricsTable:
-    """One-minute (or sliding) window metrics, keyed by (window_start, window_end, symbol)."""
+    """One-minute (or sliding) window metrics, keyed by (window_start, window_end, symbol).
+
+    The rows of a date lie in one folder, which an upsert replaces. A new version of the table
+    tells readers of it (`Versions`), so several jobs may write at the same time and a job that
+    breaks off leaves the old rows in place.
+    """
+
+    #: Replaced folders stay for readers of this many older versions.
+    KEEP = 20
 
     def __init__(self, spark: SparkSession, location: str, base: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.base = base
+        self.versions = Versions(spark, f"{self.location}/versions")
+        self._written: set[str] = set()
+        self._replaced: dict[str, int] = {}
 
     def ensure(self) -> None:
         """Create the table, seeded from the base table when one is given."""
-        if exists(self.spark, self.location):
+        if self.versions.latest()[0] is not None:
             return
-        if self.base is not None:
-            seed = read_metrics(self.spark, self.base)
-        else:
-            seed = self.spark.createDataFrame([], schemas.STORED_METRICS_SCHEMA)
-        self._write(seed, "overwrite")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows.select(*STORED_COLUMNS, F.to_date("window_start").alias("window_date"))
-             .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_date").parquet(self.location))
+        seed = read_metrics(self.spark, self.base) if self.base is not None else None
+        self.versions.publish(0, self._write(seed) if seed is not None else {})
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows into a new folder, which no reader looks into yet; returns it for each of their dates."""
+        folder = uuid.uuid4().hex
+        self._written.add(folder)
+        # Each date's rows are brought together; adaptive execution splits the large ones.
+        dated = rows.select(*STORED_COLUMNS, F.to_date("window_start").alias("window_date")).hint("rebalance", "window_date")
+        dated.write.partitionBy("window_date").parquet(f"{self.location}/data/{folder}")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/data/{folder}")
+        names = [s.getPath().getName() for s in path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+        return {name.partition("=")[2]: folder for name in names if name.startswith("window_date=")}
+
+    def _rows(self, parts: dict[str, str]) -> DataFrame:
+        paths = [f"{self.location}/data/{folder}/window_date={date}" for date, folder in parts.items()]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.STORED_METRICS_SCHEMA)
+        return self.spark.read.schema(schemas.STORED_METRICS_SCHEMA).parquet(*paths)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_DATED).parquet(self.location).select(*STORED_COLUMNS)
+        """The newest published version."""
+        return self._rows(self.versions.latest()[1])
+
+    def prepare(self, new_rows: DataFrame) -> tuple[int, dict[str, str]]:
+        """Merge ``new_rows`` into the dates they touch, unseen by readers; returns the version to publish."""
+        self.ensure()
+        number, parts = self.versions.latest()
+        dates = [str(r[0]) for r in new_rows.select(F.to_date("window_start")).distinct().collect()]  # a row for each date
+        current = self._rows({date: parts[date] for date in dates if date in parts})
+        return number + 1, parts | self._write(merge_metrics(current, new_rows))
 
     def upsert(self, new_rows: DataFrame) -> None:
         """Replace measures of existing keys, insert new keys; only touched dates are rewritten."""
-        self.ensure()
-        touched = new_rows.select(F.to_date("window_start").alias("window_date")).distinct()
-        current = (self.spark.read.schema(_DATED).parquet(self.location)
-                       .join(touched, "window_date", "left_semi").select(*STORED_COLUMNS))
-        merged = merge_metrics(current, new_rows)
-        # The merge reads the partitions it replaces: materialise it first.
         checkpoint_root(self.spark)
-        self._write(merged.checkpoint(eager=True), "overwrite")
+        new_rows = new_rows.checkpoint()
+        while True:
+            number, parts = self.prepare(new_rows)
+            if self.versions.publish(number, parts):
+                break
+        self._forget(number, set(parts.values()))
+
+    def _forget(self, number: int, used: set[str]) -> None:
+        """Remove folders that this object wrote and that were replaced long ago."""
+        for folder in self._written - used:
+            self._replaced.setdefault(folder, number)
+        for folder in [f for f, since in self._replaced.items() if since <= number - self.KEEP]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/data/{folder}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(folder)
+            del self._replaced[folder]
 
 
 def create_tables(spark: SparkSession, root: str, trades_base: Sequence[str] = (),

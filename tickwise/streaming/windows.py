@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import late, validate, windows
-from tickwise.streaming.tables import MetricsTable, Snapshots, exists, latest_id
+from tickwise.streaming.tables import MetricsTable, Snapshots, exists
+from tickwise.streaming.versions import latest_id
 
 PARTIAL_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, symbol string, "
                   "price_sum decimal(20,2), n bigint, min_price decimal(10,2), max_price decimal(10,2), "
