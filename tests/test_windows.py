@@ -50,14 +50,14 @@ def test_event_time_windows(spark):
 
 
 def test_watermark_drop_policy(spark):
-    c = late.classify(_valid(spark), block_seconds=1)
+    c = late.classify(_valid(spark), block_rows=2)
     assert [r["trade_id"] for r in c.where("dropped").collect()] == ["TRD6"]
     got = _rows(late.drop_metrics(c))
     assert got[("09:30", "AAPL")] == ("175.34", "175.00", "176.00", 600, 3, "105302.00")
 
 
 def test_single_clock_fold_policy(spark):
-    got = _rows(late.fold_metrics(late.classify(_valid(spark), block_seconds=1)))
+    got = _rows(late.fold_metrics(late.classify(_valid(spark), block_rows=2)))
     assert got[("09:30", "AAPL")] == ("175.01", "175.00", "175.01", 300, 2, "52502.00")
     assert got[("09:31", "AAPL")] == ("173.00", "170.00", "176.00", 700, 2, "120800.00")
     assert got[("09:31", "MSFT")] == ("390.00", "380.00", "400.00", 100001, 2, "39000400.00")
@@ -66,8 +66,8 @@ def test_single_clock_fold_policy(spark):
 
 def test_arrival_blocks_do_not_change_the_result(spark):
     v = _valid(spark)
-    one = late.classify(v, block_seconds=3600).select("trade_id", "dropped", "effective_start")
-    many = late.classify(v, block_seconds=1).select("trade_id", "dropped", "effective_start")
+    one = late.classify(v, block_rows=10 ** 6).select("trade_id", "dropped", "effective_start")
+    many = late.classify(v, block_rows=2).select("trade_id", "dropped", "effective_start")
     assert sorted(one.collect()) == sorted(many.collect())
 
 
@@ -76,3 +76,16 @@ def test_half_up_average_on_exact_ties(spark):
     df = spark.createDataFrame(rows, "symbol string, timestamp timestamp_ntz, price decimal(10,2)")
     df = df.withColumn("volume", F.lit(1)).withColumn("total_value", F.col("price"))
     assert str(windows.window_metrics(df).first()["avg_price"]) == "1.01"
+
+
+def test_trades_that_all_arrive_at_once_are_dealt_to_many_tasks(spark, small):
+    # A made-up bulk reload: every message carries the same arrival time.
+    from tickwise.operators import validate
+    from tickwise.sources import tables
+
+    valid = validate.valid_trades(tables.messages_table(spark, small)).withColumn("arrived_at", F.lit("2026-04-01").cast("timestamp_ntz")).persist()
+    one, many = (late.classify(valid, block_rows=n).select("partition", "offset", "prior_max", "seen_max", "dropped") for n in (10 ** 6, 100))
+    assert many.count() == valid.count() and one.exceptAll(many).count() == 0
+    blocks = late.with_running_max(valid, 100).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert blocks > 1
+    valid.unpersist()

@@ -4,10 +4,11 @@ Both depend on a running maximum of event time in arrival order (message
 timestamp, partition, offset). A global running maximum would put every row
 in one task, so it is computed in two levels:
 
-1. rows are cut into arrival blocks (``block_seconds`` of arrival time); a
-   window per block gives the running maximum within the block;
-2. one row per block (bounded by the arrival time span, not by the data)
-   gives each block the maximum over all earlier blocks, which is joined back.
+1. rows are cut into blocks that arrived one after another, of about ``block_rows``
+   rows each however many arrive at once; a window per block gives the running
+   maximum within the block;
+2. one row per block gives each block the maximum over all earlier blocks,
+   which is joined back.
 
 Drop rule: a row is late when its window end is at or before the largest
 event time among strictly earlier rows, minus the delay. Fold rule: a row is
@@ -22,50 +23,56 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import windows
 from tickwise.operators.ingest import ARRIVAL_ORDER
+from tickwise.session import written
 
 WATERMARK_DELAY_SECONDS = 5
 WINDOW_SECONDS = 60
+#: Rows that one task brings into arrival order.
+BLOCK_ROWS = 1_000_000
 
 
 def _floor(ts: Column, seconds: int) -> Column:
     return F.window(ts, f"{seconds} seconds").start
 
 
-def with_running_max(valid: DataFrame, block_seconds: int = 10, seed_max: Column | None = None) -> DataFrame:
+def with_running_max(valid: DataFrame, block_rows: int = BLOCK_ROWS, seed_max: Column | None = None) -> DataFrame:
     """Add ``prior_max`` (largest event time strictly earlier in arrival order) and
     ``seen_max`` (largest event time up to and including the row).
 
-    ``seed_max`` is a carried maximum from earlier input (a stream's previous
-    batches); null for a whole table.
+    ``valid`` is read more than once. ``seed_max`` is a carried maximum from earlier input
+    (a stream's previous batches); null for a whole table.
     """
-    blocked = valid.withColumn("_block", _floor(F.col("arrived_at"), block_seconds))
+    blocks = 1 + valid.count() // block_rows
+    if blocks == 1:
+        blocked = valid.withColumn("_block", F.lit(0))
+    else:
+        # The bounds between blocks are sampled, so the rows are written with their block's number.
+        blocked = written(valid.repartitionByRange(blocks, *ARRIVAL_ORDER).withColumn("_block", F.spark_partition_id()), "arrival-blocks")
     w = Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER)
     in_block = (blocked
                 .withColumn("_prior_in_block", F.max("timestamp").over(w.rowsBetween(Window.unboundedPreceding, -1)))
                 .withColumn("_seen_in_block", F.max("timestamp").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    # The block maxima come from the windowed rows, which are already
-    # partitioned by block: no second pass over the input and no new shuffle.
-    per_block = in_block.groupBy("_block").agg(F.max("_seen_in_block").alias("_block_max"))
-    # One row per arrival block, so this global window runs over a table
-    # bounded by the arrival time span. AQE broadcasts it when it is small.
-    earlier = (per_block.withColumn("_before", F.max("_block_max").over(
-        Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))).select("_block", "_before"))
-    joined = in_block.join(earlier, "_block", "left")
-    before = F.col("_before") if seed_max is None else F.greatest(F.col("_before"), seed_max)
-    return (joined.withColumn("prior_max", F.greatest(before, F.col("_prior_in_block")))
-                  .withColumn("seen_max", F.greatest(before, F.col("_seen_in_block")))
-                  .drop("_block", "_prior_in_block", "_seen_in_block", "_before"))
+    before = seed_max
+    if blocks > 1:
+        earlier = (blocked.groupBy("_block").agg(F.max("timestamp").alias("_block_max"))
+                   .withColumn("_before", F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
+                   .select("_block", "_before"))
+        in_block = in_block.join(earlier, "_block", "left")
+        before = F.col("_before") if seed_max is None else F.greatest(F.col("_before"), seed_max)
+    latest = lambda inside: F.col(inside) if before is None else F.greatest(before, F.col(inside))
+    return (in_block.withColumn("prior_max", latest("_prior_in_block")).withColumn("seen_max", latest("_seen_in_block"))
+                    .drop("_block", "_prior_in_block", "_seen_in_block", "_before"))
 
 
 def classify(valid: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-             window_seconds: int = WINDOW_SECONDS, block_seconds: int = 10,
+             window_seconds: int = WINDOW_SECONDS, block_rows: int = BLOCK_ROWS,
              seed_max: Column | None = None, slide_seconds: int | None = None) -> DataFrame:
     """Each valid row with its own window, ``dropped`` flag and folded ``effective_start``.
 
     A row is dropped when the last window that holds it has closed; with
     ``slide_seconds`` that is the last of its sliding windows.
     """
-    rm = with_running_max(valid, block_seconds, seed_max)
+    rm = with_running_max(valid, block_rows, seed_max)
     own = _floor(F.col("timestamp"), window_seconds)
     last_start = _floor(F.col("timestamp"), slide_seconds) if slide_seconds else own
     own_end = last_start + F.make_dt_interval(secs=F.lit(window_seconds))

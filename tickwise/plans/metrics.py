@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import late
 from tickwise.plans.ingest import validate_trades
-from tickwise.session import checkpoint_root, job_dir
+from tickwise.session import checkpoint_root, job_dir, written
 from tickwise.sources import tables
 from tickwise.streaming.tables import MetricsTable
 
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def classified_trades(spark: SparkSession, base: str) -> DataFrame:
-    return late.classify(validate_trades(spark, base))
+    return late.classify(written(validate_trades(spark, base), "valid-trades"))
 
 
 def late_drop_metrics(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -31,6 +31,13 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/tickwise/{job}/{run_id}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the checkpoint root, and read from there."""
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``tickwise`` importable in the Python workers of every executor.
 

@@ -171,7 +171,8 @@ class WindowJob:
         batch = batch.persist()
         try:
             state, clock = self._load(batch_id)
-            classified = late.classify(validate.valid_trades(batch), self.delay, self.size,
+            valid = validate.valid_trades(batch).persist()
+            classified = late.classify(valid, self.delay, self.size,
                                        seed_max=_ntz(clock), slide_seconds=self.slide).persist()
             stats = classified.agg(F.sum(F.col("dropped").cast("long")).alias("dropped"),
                                    F.max("timestamp").alias("batch_max")).first()
@@ -192,6 +193,7 @@ class WindowJob:
             self.last_batch = batch_id
             merged.unpersist()
             classified.unpersist()
+            valid.unpersist()
         finally:
             batch.unpersist()
 
