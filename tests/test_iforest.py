@@ -1,5 +1,7 @@
 """Isolation forest: path lengths, score range, threshold law and determinism."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 
@@ -50,3 +52,14 @@ def test_fit_does_not_depend_on_row_order():
     a = iforest.fit_group(pdf, ["a", "b", "c"], 20, 0.05, 42).iloc[0]
     b = iforest.fit_group(pdf.sample(frac=1.0, random_state=3), ["a", "b", "c"], 20, 0.05, 42).iloc[0]
     assert a["threshold"] == b["threshold"]
+
+
+def test_scoring_takes_little_memory_beside_its_path_lengths():
+    rng = np.random.default_rng(3)
+    forest, _ = iforest.grow_forest(rng.normal(size=(300, 4)), 100, rng)
+    rows = rng.normal(size=(20_000, 4))
+    tracemalloc.start()
+    lengths = iforest.forest_path_lengths(forest, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * lengths.nbytes
