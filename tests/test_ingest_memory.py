@@ -50,3 +50,9 @@ def test_stored_trades(spark, folder, cached):
     assert [(r.offset, bytes(r.value), r.reason) for r in job.rejects().collect()] == [(4, b"{broken", "not_json")]
     assert [(r.topic, r.partition, r.committed_offset) for r in job.commits().collect()] == [("trades", 0, 5)]
     assert cached == [0]
+
+
+def test_headline(spark, folder, cached):
+    row = streams.stream_overall_metrics(spark, folder).first()
+    assert (row.total_trades, row.total_volume, row.avg_price, row.active_symbols, row.anomaly_count) == (3, 30, 2.0, 1, 1)
+    assert cached == [0]
