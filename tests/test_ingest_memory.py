@@ -56,3 +56,9 @@ def test_headline(spark, folder, cached):
     row = streams.stream_overall_metrics(spark, folder).first()
     assert (row.total_trades, row.total_volume, row.avg_price, row.active_symbols, row.anomaly_count) == (3, 30, 2.0, 1, 1)
     assert cached == [0]
+
+
+def test_symbol_summary(spark, folder, cached):
+    rows = streams.stream_symbol_summary(spark, folder).collect()
+    assert [(r.symbol, r.trade_count, r.avg_price, float(r.max_price), r.anomaly_count) for r in rows] == [("A", 3, 2.0, 3.0, 1)]
+    assert cached == [0]
