@@ -1,4 +1,4 @@
-"""The ingest jobs keep no messages in memory: each step reads only the columns it needs."""
+"""The ingest jobs keep no messages in memory, and no task's share of them grows with the input."""
 
 import json
 from datetime import datetime
@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from tickwise.operators import ingest
 from tickwise.plans import streams
 from tickwise.schemas import MESSAGE_SCHEMA, STORED_TRADE_SCHEMA
 from tickwise.streaming.tables import TradeStore
@@ -44,6 +45,22 @@ def cached(spark, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def parts(spark, monkeypatch):
+    """Into how many partitions each batch's new trades are dealt, with one row for each task."""
+    seen, append, before = [], TradeStore.append, spark.conf.get("spark.sql.shuffle.partitions")
+
+    def noted(self, rows, batch_id):
+        seen.append(rows.rdd.getNumPartitions())
+        append(self, rows, batch_id)
+
+    monkeypatch.setattr(TradeStore, "append", noted)
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield seen
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_stored_trades(spark, folder, cached):
     job = streams.run_ingest(spark, folder)
     assert sorted((r.trade_id, float(r.price)) for r in job.store.read().collect()) == [("T0", 1.0), ("T1", 2.0), ("T2", 3.0)]
@@ -58,6 +75,11 @@ def test_headline(spark, folder, cached):
     assert cached == [0]
 
 
+def test_headline_of_more_rows_takes_more_tasks(spark, folder, parts):
+    assert streams.stream_overall_metrics(spark, folder).first().total_trades == 3
+    assert parts == [6]  # five messages and a stored trade
+
+
 def test_symbol_summary(spark, folder, cached):
     rows = streams.stream_symbol_summary(spark, folder).collect()
     assert [(r.symbol, r.trade_count, r.avg_price, float(r.max_price), r.anomaly_count) for r in rows] == [("A", 3, 2.0, 3.0, 1)]

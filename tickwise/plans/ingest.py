@@ -38,7 +38,8 @@ def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_idempotent(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.new_trades(validate_trades(spark, base), tables.trades_table(spark, base))
+    stored = tables.trades_table(spark, base)
+    return ingest.new_trades(validate_trades(spark, base), stored, rows=messages(spark, base).count() + stored.count())
 
 
 def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +76,9 @@ def resume_ingest(log: DataFrame, commits: DataFrame, store: TradeStore, work: s
     read = read.withColumnsRenamed({"_msg_topic": "topic", "_msg_timestamp": "arrived_at", "_msg_value": "value"}).checkpoint()
     (read.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
          .write.parquet(f"{work}/rejects"))
-    fresh = ingest.new_trades(read.where(F.col("reason").isNull()), store.read(), keep=("topic", "partition")).checkpoint()
+    stored = store.read()
+    fresh = ingest.new_trades(read.where(F.col("reason").isNull()), stored, keep=("topic", "partition"),
+                              rows=read.count() + stored.count()).checkpoint()
     store.append(fresh, store.next_batch())
 
     by_partition = ["topic", "partition"]
