@@ -1,9 +1,11 @@
 """Each text operator on small made-up rows, against a plain version of the same result."""
 
+import base64
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -91,6 +93,21 @@ def test_tokens_are_those_of_the_library(spark, ranks):
         assert bytes(r.decoded) == text.encode() and r.n_tokens * 4 == len(r.token_ids)
 
 
+def test_encoding_takes_little_memory():
+    pairs = [bytes([a, b]) for a in b"abcdefgh" for b in b"abcdefgh"]
+    table = bpe.MergeTable(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate([bytes([b]) for b in range(256)] + pairs)))
+    dice = random.Random(1)
+    words = [bytes(dice.choices(b"abcdefgh", k=1000)) for _ in range(1000)]
+    tracemalloc.start()
+    try:
+        ids, starts = table.encode_words(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert b"".join(map(table.tokens.get, ids[starts[7]:starts[8]].tolist())) == words[7]
+    assert peak < 60 * sum(map(len, words))
+
+
 def test_sketches_merge_and_estimate(spark):
     a, b = prose(3000), prose(1500)
     row = spark.createDataFrame([(a, b, a + " " + b)], "a string, b string, ab string").select(

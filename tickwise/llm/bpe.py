@@ -26,6 +26,8 @@ from tickwise.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose words are encoded together.
 BLOCK_BYTES = 5 << 20
+#: Pairs that are looked up at a time, so that the arrays in between stay small.
+PAIRS_AT_ONCE = 1 << 16
 NEVER = np.iinfo(np.int32).max
 
 
@@ -43,11 +45,13 @@ class MergeTable:
 
     def merge_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges into, or NEVER."""
-        if not len(self.keys):
-            return np.full(len(left), NEVER, np.int32)
-        key = (left.astype(np.int64) << 32) | right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.merged[at], NEVER)
+        rank = np.full(len(left), NEVER, np.int32)
+        for i in range(0, len(left) if len(self.keys) else 0, PAIRS_AT_ONCE):
+            some = slice(i, i + PAIRS_AT_ONCE)
+            key = (left[some].astype(np.int64) << 32) | right[some]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            rank[some] = np.where(self.keys[at] == key, self.merged[at], NEVER)
+        return rank
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words one after the other, and where each word's ids start (one more at the end)."""
@@ -60,10 +64,10 @@ class MergeTable:
         token = np.append(self.of_byte[np.frombuffer(data, np.uint8)], 0)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         # Place n stands for "nothing there"; its pair never merges.
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends - 1], before[starts], after[n] = n, n, n
         pair = np.full(n + 1, NEVER, np.int32)
-        inner = np.flatnonzero(after[:n] < n)
+        inner = np.flatnonzero(after[:n] < n).astype(np.int32)
         pair[inner] = self.merge_rank(token[inner], token[inner + 1])
 
         places: dict[int, list[np.ndarray]] = defaultdict(list)
@@ -72,14 +76,16 @@ class MergeTable:
             at = at[pair[at] != NEVER]
             if len(at):
                 at = at[np.argsort(pair[at], kind="stable")]
-                ranks, first = np.unique(pair[at], return_index=True)
-                for rank, some in zip(ranks.tolist(), np.split(at, first[1:])):
+                ranks = pair[at]
+                first = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+                for rank, some in zip(ranks[np.append(0, first)].tolist(), np.split(at, first)):
                     if rank not in places:
                         heapq.heappush(due, rank)
                     places[rank].append(some)
 
         due: list[int] = []
         note(inner)
+        del inner
         while due:
             rank = heapq.heappop(due)
             at = np.concatenate(places.pop(rank))
@@ -104,7 +110,8 @@ class MergeTable:
             note(touched)
         token[starts] = np.where(whole >= 0, whole, token[starts])
         left = token[:n] >= 0
-        return token[:n][left].astype("<u4"), np.concatenate([[0], np.cumsum(left)])[np.append(starts, n)]
+        count = np.concatenate([[0], np.cumsum(left, dtype=np.int32)], dtype=np.int32)
+        return token[:n][left].astype("<u4"), count[np.append(starts, n)].astype(np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -127,22 +134,27 @@ def encode(docs: DataFrame, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> D
     ordinary text. Null and empty texts have no tokens; rows are never merged,
     whatever their doc_id.
     """
-    def encode_blocks(batches):
+    def encode_block(block):
         table, split = merge_table(ranks.value), regex.compile(pattern)
-        for block in blocks(batches, BLOCK_BYTES):
-            number: dict[str, int] = defaultdict()
-            number.default_factory = number.__len__
-            docs_words = [np.fromiter(map(number.__getitem__, split.findall(x.as_py())), np.int64)
-                          for x in block.column("text")]
-            ids, start = table.encode_words([w.encode() for w in number])
-            length, out = np.diff(start), []
-            for words in docs_words:
-                n = length[words]
-                shift = np.repeat(start[words] - (np.cumsum(n) - n), n)
-                out.append(ids[shift + np.arange(len(shift))].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").combine_chunks(), pa.array([len(x) // 4 for x in out], pa.int64()),
-                 pa.array(out, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
+        number: dict[str, int] = defaultdict()
+        number.default_factory = number.__len__
+        docs_words = [np.fromiter(map(number.__getitem__, split.findall(x.as_py())), np.int32)
+                      for x in block.column("text")]
+        words = [w.encode() for w in number]
+        number.clear()
+        ids, start = table.encode_words(words)
+        length, out = np.diff(start), []
+        for words in docs_words:
+            n = length[words]
+            shift = np.repeat(start[words] - (np.cumsum(n) - n), n)
+            out.append(ids[shift + np.arange(len(shift))].tobytes())
+        return pa.RecordBatch.from_arrays(
+            [block.column("doc_id").combine_chunks(), pa.array([len(x) // 4 for x in out], pa.int64()),
+             pa.array(out, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
+
+    def encode_blocks(batches):
+        # Nothing of a block but its result is held while the next one is read.
+        yield from map(encode_block, blocks(batches, BLOCK_BYTES))
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         encode_blocks, "doc_id bigint, n_tokens bigint, token_ids binary")
