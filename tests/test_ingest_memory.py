@@ -84,3 +84,8 @@ def test_symbol_summary(spark, folder, cached):
     rows = streams.stream_symbol_summary(spark, folder).collect()
     assert [(r.symbol, r.trade_count, r.avg_price, float(r.max_price), r.anomaly_count) for r in rows] == [("A", 3, 2.0, 3.0, 1)]
     assert cached == [0]
+
+
+def test_summary_of_more_rows_takes_more_tasks(spark, folder, parts):
+    assert [r.trade_count for r in streams.stream_symbol_summary(spark, folder).collect()] == [3]
+    assert parts == [6]
